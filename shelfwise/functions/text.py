@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -22,7 +23,7 @@ def normalize_key(text: str | None) -> str:
     return unicodedata.normalize("NFKC", text).lower()
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _normalize_series(s: pd.Series) -> pd.Series:
     return s.map(normalize_key, na_action=None).astype(object)
 
