@@ -41,8 +41,10 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str],
     chunks = tagged.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias(_N), F.min(_LOCAL).alias(_FIRST))
     before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn(_START, F.coalesce(F.sum(_N).over(before), F.lit(0)))
-    cond = [tagged[_PID] == chunks[_PID]] + [tagged[c].eqNullSafe(chunks[c]) for c in group]
+    renamed = {c: f"_g{i}" for i, c in enumerate(group)}
+    chunks = chunks.select(F.col(_PID).alias("_cpid"), *[F.col(c).alias(renamed[c]) for c in group],
+                           _FIRST, _START)
+    cond = [F.col(_PID) == F.col("_cpid")] + [F.col(c).eqNullSafe(F.col(renamed[c])) for c in group]
     joined = tagged.join(chunks, cond, "inner")
-    pos = chunks[_START] + (tagged[_LOCAL] - chunks[_FIRST]) + F.lit(1)
-    out_cols = [tagged[c] for c in df.columns]
-    return joined.select(*out_cols, pos.cast("int").alias(name))
+    pos = F.col(_START) + (F.col(_LOCAL) - F.col(_FIRST)) + F.lit(1)
+    return joined.select(*[F.col(c) for c in df.columns], pos.cast("int").alias(name))

@@ -119,8 +119,25 @@ def _cosine_schema() -> T.StructType:
     return T.StructType(fields)
 
 
-def cosine_kernel(k: int, chunk: int = 256):
-    """Score one cell: exact cosine similarity in double, k best per query, ties by listing id."""
+def _exact_cosine(q: np.ndarray, r: np.ndarray) -> np.ndarray:
+    """dot(q, r) / (|q| |r|) with every sum taken left to right in double.
+
+    A fixed summation order makes the score a function of the two vectors alone, so
+    identical records always tie exactly (matrix products may round differently from
+    one column to the next).
+    """
+    dot = np.cumsum(q * r, axis=-1)[..., -1]
+    qn = np.sqrt(np.cumsum(q * q, axis=-1)[..., -1])
+    rn = np.sqrt(np.cumsum(r * r, axis=-1)[..., -1])
+    return dot / (qn * rn)
+
+
+def cosine_kernel(k: int, chunk: int = 256, margin: float = 1e-9):
+    """Score one cell: exact cosine similarity in double, k best per query, ties by listing id.
+
+    A matrix product finds the candidates (everything within ``margin`` of the k-th
+    best); the candidates are then re-scored exactly and ranked.
+    """
 
     def run(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
         qm = np.stack(q["embedding"].to_numpy()).astype(np.float64)
@@ -131,15 +148,15 @@ def cosine_kernel(k: int, chunk: int = 256):
         keep = min(k, len(it))
         rows_q, rows_i, sims = [], [], []
         for s in range(0, len(q), chunk):
-            sim = (qm[s:s + chunk] @ im.T) / np.outer(qn[s:s + chunk], inn)
-            kth = -np.partition(-sim, keep - 1, axis=1)[:, keep - 1]
-            for r in range(sim.shape[0]):
-                cand = np.flatnonzero(sim[r] >= kth[r])
-                order = np.lexsort((lid[cand], -sim[r, cand]))[:keep]
-                sel = cand[order]
-                rows_q.extend([s + r] * len(sel))
-                rows_i.extend(sel.tolist())
-                sims.extend(sim[r, sel].tolist())
+            approx = (qm[s:s + chunk] @ im.T) / np.outer(qn[s:s + chunk], inn)
+            kth = -np.partition(-approx, keep - 1, axis=1)[:, keep - 1]
+            for r in range(approx.shape[0]):
+                cand = np.flatnonzero(approx[r] >= kth[r] - margin)
+                exact = _exact_cosine(qm[s + r][None, :], im[cand])
+                order = np.lexsort((lid[cand], -exact))[:keep]
+                rows_q.extend([s + r] * len(order))
+                rows_i.extend(cand[order].tolist())
+                sims.extend(exact[order].tolist())
         picked = it.iloc[rows_i].reset_index(drop=True)
         out = pd.DataFrame({
             "qkey": q["qkey"].to_numpy()[rows_q],

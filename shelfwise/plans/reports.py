@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import analytics as A
+from shelfwise.operators.search import price_vs_rank as price_vs_rank_rows
+from shelfwise.operators.search import rank_range
 from shelfwise.plans.common import catalog
+from shelfwise.session import run_dir
 from shelfwise.sources.tables import read_table
 
 
@@ -85,3 +88,54 @@ def shelf_crawl_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.shelf_crawl_summary(catalog(spark, base_dir),
                                  read_table(spark, base_dir, "crawl_runs"),
                                  read_table(spark, base_dir, "shelf_categories"))
+
+
+def _write(df: DataFrame, path: str) -> None:
+    df.write.mode("errorifexists").parquet(path)
+
+
+def overview_page(spark: SparkSession, base_dir: str, lo: int = 1, hi: int = 50,
+                  out_dir: str | None = None) -> DataFrame:
+    """Dashboard overview: headline figures of the whole catalogue, charts of the rank slice.
+
+    The slice's top publishers, publication trend, price and discount histograms and
+    discount bands are written under ``out_dir``; the headline row is returned.
+    """
+    out = out_dir or run_dir(spark, "overview_page")
+    cat = catalog(spark, base_dir)
+    sliced = rank_range(cat, lo, hi)
+    _write(A.top_publishers(sliced, 15), f"{out}/top_publishers")
+    _write(A.publication_trend(sliced), f"{out}/publication_trend")
+    _write(A.price_histogram(sliced, 40), f"{out}/price_histogram")
+    _write(A.discount_histogram(sliced, 20), f"{out}/discount_histogram")
+    _write(A.discount_bands(sliced), f"{out}/discount_bands")
+    return A.overview_metrics(cat)
+
+
+def price_analysis_page(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dashboard price page: discount bands returned; figures, scatter, histograms, boxes written."""
+    out = out_dir or run_dir(spark, "price_analysis_page")
+    cat = catalog(spark, base_dir)
+    _write(A.overview_metrics(cat), f"{out}/overview_metrics")
+    _write(price_vs_rank_rows(cat), f"{out}/price_vs_rank")
+    _write(A.price_histogram(cat, 40), f"{out}/price_histogram")
+    _write(A.discount_histogram(cat, 20), f"{out}/discount_histogram")
+    _write(A.price_box_stats(cat, 10), f"{out}/price_box_stats")
+    return A.discount_bands(cat)
+
+
+def publisher_analysis_page(spark: SparkSession, base_dir: str, n: int = 15,
+                            out_dir: str | None = None) -> DataFrame:
+    """Dashboard publisher page: count, mean price and price spread of the top n publishers.
+
+    The top authors are written under ``out_dir`` as the page's second table.
+    """
+    out = out_dir or run_dir(spark, "publisher_analysis_page")
+    cat = catalog(spark, base_dir)
+    _write(A.top_authors(cat, 20), f"{out}/top_authors")
+    top = A.top_publishers(cat, n)
+    avg = A.publisher_avg_price(cat, n).select("publisher", "avg_sale_price")
+    box = A.price_box_stats(cat, n).select("publisher", "q1", "median", "q3", "n_outliers")
+    return (top.join(avg, "publisher").join(box, "publisher")
+            .select("position", "publisher", "n_books", "avg_sale_price", "q1", "median", "q3",
+                    "n_outliers"))
