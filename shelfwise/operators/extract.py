@@ -195,21 +195,28 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Parse every fetched page once; item_no 0 rows summarise a page, others are items.
-
-    Only the latest fetch of each (crawl_id, page_no) with HTML is kept, chosen after
-    parsing so that the HTML itself is never shuffled. The result is checkpointed
-    because pages, totals and items are all read from it.
-    """
+def parse_raw(pages: DataFrame) -> DataFrame:
+    """Parse every fetched page with HTML: item_no 0 rows summarise a page, others are items."""
     fetched = pages.where(F.col("html").isNotNull()).select("crawl_id", "page_no", "fetched_at", "html")
-    parsed = fetched.mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return fetched.mapInPandas(_parse_batches, PARSED_SCHEMA)
+
+
+def latest_fetch(parsed: DataFrame) -> DataFrame:
+    """Keep only the latest fetch of each (crawl_id, page_no); exact copies count once."""
     latest = parsed.where(F.col("item_no") == 0).groupBy("crawl_id", "page_no").agg(
         F.max("fetched_at").alias("_latest"))
-    chosen = (parsed.join(latest, ["crawl_id", "page_no"])
-              .where(F.col("fetched_at") == F.col("_latest")).drop("_latest")
-              .dropDuplicates(["crawl_id", "page_no", "item_no"]))
-    return chosen.checkpoint(eager=True)
+    return (parsed.join(latest, ["crawl_id", "page_no"])
+            .where(F.col("fetched_at") == F.col("_latest")).drop("_latest")
+            .dropDuplicates(["crawl_id", "page_no", "item_no"]))
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Parse every fetched page once and keep the latest fetch of each page.
+
+    The latest fetch is chosen after parsing, so the HTML itself is never shuffled. The
+    result is checkpointed because page totals, stop rules and items all read it.
+    """
+    return latest_fetch(parse_raw(pages)).checkpoint(eager=True)
 
 
 def page_totals(parsed: DataFrame) -> DataFrame:
@@ -270,6 +277,18 @@ def select_pages(parsed: DataFrame, items: DataFrame | None = None) -> DataFrame
             .select("crawl_id", "page_no", "n_items"))
 
 
+CRAWL_ROW_SCHEMA = T.StructType(
+    [T.StructField("crawl_id", T.StringType()), T.StructField("page_no", T.IntegerType()),
+     T.StructField("item_no", T.IntegerType()), T.StructField("rank", T.IntegerType()),
+     T.StructField("goods_no", T.StringType()), T.StructField("title", T.StringType()),
+     T.StructField("subtitle", T.StringType()), T.StructField("author", T.StringType()),
+     T.StructField("publisher", T.StringType()), T.StructField("pub_date", T.StringType()),
+     T.StructField("sale_price", T.LongType()), T.StructField("list_price", T.LongType()),
+     T.StructField("points", T.LongType()), T.StructField("sale_index", T.LongType()),
+     T.StructField("rating", T.DoubleType()), T.StructField("review_count", T.LongType()),
+     T.StructField("position", T.IntegerType())])
+
+
 def crawl_listings(parsed: DataFrame) -> DataFrame:
     """Items of kept pages, numbered per crawl by rank, page and item (rank 0 first)."""
     items = extract_items(parsed)
