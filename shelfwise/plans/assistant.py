@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import retrieval as R
 from shelfwise.operators import vectors as V
+from shelfwise.operators.embedding import embed_texts as embed
 from shelfwise.plans.common import catalog
 from shelfwise.session import run_dir
 from shelfwise.sources.tables import read_table
@@ -199,3 +200,13 @@ def build_vector_index(spark: SparkSession, base_dir: str, strict: bool = False,
     merged = V.upsert_index(index, V.index_records(cat, vectors, 64))
     merged.write.mode("errorifexists").parquet(f"{out}/collection")
     return spark.read.parquet(f"{out}/collection").select("id", "listing_id", "document", "embedding")
+
+
+def embed_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vectors of every catalogue title and every cleaned question, one encoder for both."""
+    titles = read_table(spark, base_dir, "book_listings").select(
+        F.lit("title").alias("kind"), F.col("listing_id").alias("key"), F.col("title").alias("text"))
+    questions = R.strip_stopwords(_requests(spark, base_dir)).select(
+        F.lit("question").alias("kind"), F.col("request_id").alias("key"),
+        F.col("clean_question").alias("text"))
+    return embed(titles.unionByName(questions), "text")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.schema import TABLES
+from shelfwise.session import ship_package
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -13,6 +14,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     Declaring the schema keeps the read from depending on file footers and lets
     Catalyst push filters and column pruning into the Parquet scan.
     """
+    ship_package(spark)
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     schema = TABLES.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
