@@ -27,6 +27,16 @@ _QB, _IB = "_qblock", "_iblock"
 Kernel = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
 
 
+_PANDAS_DTYPES = {T.LongType: "int64", T.IntegerType: "int32", T.DoubleType: "float64",
+                  T.FloatType: "float32", T.BooleanType: "bool"}
+
+
+def empty_frame(schema: T.StructType) -> pd.DataFrame:
+    """A zero-row pandas frame whose column dtypes match ``schema``."""
+    return pd.DataFrame({f.name: pd.Series(dtype=_PANDAS_DTYPES.get(type(f.dataType), object))
+                         for f in schema.fields})
+
+
 def block_count(rows: int, rows_per_block: int) -> int:
     return max(1, math.ceil(rows / max(1, rows_per_block)))
 
@@ -43,6 +53,10 @@ def blocked_candidates(queries: DataFrame, items: DataFrame, query_key: str, ite
     n_q = queries.count()
     n_i = items.count()
     qb, ib = block_count(n_q, query_block_rows), block_count(n_i, item_block_rows)
+    # Use at least one item block per core, so small inputs still run in parallel;
+    # queries are the small side that is copied per item block.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    ib = max(ib, min(cores, block_count(n_i, 1000)))
     q = (queries.withColumn(_QB, F.pmod(F.xxhash64(query_key), F.lit(qb)).cast("int"))
          .withColumn(_IB, F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))))
     i = (items.withColumn(_IB, F.pmod(F.xxhash64(item_key), F.lit(ib)).cast("int"))
@@ -50,9 +64,15 @@ def blocked_candidates(queries: DataFrame, items: DataFrame, query_key: str, ite
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in schema.fields})
-        return kernel(left.drop(columns=[_QB, _IB]), right.drop(columns=[_QB, _IB]))
-
+            return empty_frame(schema)
+        out = kernel(left.drop(columns=[_QB, _IB]), right.drop(columns=[_QB, _IB]))
+        return out if len(out) else empty_frame(schema)
+
+    # An explicit partition count keeps adaptive execution from merging the (CPU-heavy)
+    # cells of small inputs into one task; large inputs get several cells per task.
+    parts = min(qb * ib, 4 * cores)
+    q = q.repartition(parts, _QB, _IB)
+    i = i.repartition(parts, _QB, _IB)
     return (q.groupBy(_QB, _IB).cogroup(i.groupBy(_QB, _IB))
             .applyInPandas(run, schema=schema))
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions import clean as C
+from shelfwise.session import materialize
 from shelfwise.operators.ordering import number_rows
 
 # HTML elements that never have content or an end tag.
@@ -198,6 +199,11 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def parse_raw(pages: DataFrame) -> DataFrame:
     """Parse every fetched page with HTML: item_no 0 rows summarise a page, others are items."""
     fetched = pages.where(F.col("html").isNotNull()).select("crawl_id", "page_no", "fetched_at", "html")
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if fetched.rdd.getNumPartitions() < cores:
+        # Few input splits (small or few files): spread the pages over the cores once,
+        # since parsing costs far more than moving the page text.
+        fetched = fetched.repartition(cores)
     return fetched.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
@@ -216,7 +222,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     The latest fetch is chosen after parsing, so the HTML itself is never shuffled. The
     result is checkpointed because page totals, stop rules and items all read it.
     """
-    return latest_fetch(parse_raw(pages)).checkpoint(eager=True)
+    return materialize(latest_fetch(parse_raw(pages)))
 
 
 def page_totals(parsed: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ is counted, and a row's position is the count of rows in earlier partitions (or
 pieces of its group) plus its index inside its own partition. Only one small row per
 partition (and group) is aggregated and joined back.
 
-The sorted, tagged rows are checkpointed to the shared checkpoint folder before they
-are used twice, so that both uses see the same partitions even if an executor is lost
+The sorted, tagged rows are computed once and checkpointed to the shared folder before
+they are used twice, so that both uses see the same partitions even if an executor is lost
 or adaptive execution re-plans the reads.
 """
 
@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from shelfwise.session import materialize
 
 _PID, _MID, _LOCAL, _N, _FIRST, _START = "_pid", "_mid", "_local", "_n", "_first", "_start"
 
@@ -29,13 +30,12 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str],
     are deterministic.
     """
     keys = [F.col(c) for c in partition_by] + [F.col(c) if isinstance(c, str) else c for c in order_by]
-    tagged = (
+    tagged = materialize(
         df.orderBy(*keys)
         .withColumn(_PID, F.spark_partition_id().cast("long"))
         .withColumn(_MID, F.monotonically_increasing_id())
         .withColumn(_LOCAL, F.col(_MID) - F.shiftleft(F.col(_PID), 33))
         .drop(_MID)
-        .checkpoint(eager=True)
     )
     group = list(partition_by)
     chunks = tagged.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias(_N), F.min(_LOCAL).alias(_FIRST))

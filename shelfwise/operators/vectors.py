@@ -13,8 +13,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 
-from shelfwise.operators.blocked import blocked_candidates, keep_top_k
+from shelfwise.operators.blocked import blocked_candidates, empty_frame, keep_top_k
 
 META_FIELDS = ["title", "author", "publisher", "pub_date", "sale_price", "list_price",
                "discount_int", "rank", "link"]
@@ -193,3 +196,81 @@ def cosine_top_k(queries: DataFrame, index: DataFrame, k: int = 5, dim: int = 64
 def similarity_floor(hits: DataFrame, floor: float = 0.20) -> DataFrame:
     """Drop hits below ``floor`` after the top-k cut; positions keep their gaps."""
     return hits.where(F.col("similarity") >= F.lit(floor))
+
+
+def _normalized(c: Column) -> Column:
+    norm = F.sqrt(F.aggregate(c, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x))
+    return F.transform(c, lambda x: x.cast("double") / norm)
+
+
+def approx_cosine_top_k(queries: DataFrame, index: DataFrame, k: int = 5, dim: int = 64,
+                        query_key: str = "request_id", n_probe: int = 8, max_cells: int = 1024,
+                        train_rows: int = 200_000, max_cell_rows: int = 50_000,
+                        seed: int = 17) -> DataFrame:
+    """Approximate k nearest records per query with an inverted-file (IVF) partition.
+
+    Records are assigned to the nearest of about sqrt(n) k-means centroids (trained by
+    Spark ML on a bounded sample of unit vectors); each query is scored exactly, but
+    only against the records of its ``n_probe`` nearest cells, so the work per query
+    shrinks from n to about n * n_probe / cells. A cell larger than ``max_cell_rows`` is
+    split into hashed sub-blocks, so one crowded cell never lands in one task. Returned
+    similarities are exact; queries whose probed cells hold fewer than k records are
+    answered by the exact search instead, so every usable query gets min(k, n) rows.
+    """
+    spark = index.sparkSession
+    usable_q = queries.where(usable_vector("embedding", dim)).select(query_key, "embedding")
+    records = index.where(usable_vector("embedding", dim)).select(
+        "listing_id", "id", "embedding", *[F.col("meta")[f].alias(f) for f in META_FIELDS])
+    n_rec = records.count()
+    if n_rec == 0:
+        return cosine_top_k(queries, index, k, dim, query_key).select(
+            query_key, "position", "listing_id", "similarity")
+    cells = max(1, min(max_cells, int(round(n_rec ** 0.5))))
+    unit = records.select("id", array_to_vector(_normalized(F.col("embedding"))).alias("features"))
+    sample = unit.sample(fraction=min(1.0, train_rows / n_rec), seed=seed)
+    model = KMeans(k=cells, seed=seed, maxIter=20, featuresCol="features").fit(sample)
+    # At most ``max_cells`` centroids of ``dim`` values reach the driver and the tasks.
+    centers = np.stack(model.clusterCenters())
+    centers = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
+    probe = min(n_probe, len(centers))
+    bc = spark.sparkContext.broadcast(centers)
+
+    @pandas_udf(T.ArrayType(T.IntegerType()))
+    def nearest_cells(vs: pd.Series) -> pd.Series:
+        m = np.stack(vs.to_numpy()).astype(np.float64)
+        m = m / np.linalg.norm(m, axis=1, keepdims=True)
+        scores = m @ bc.value.T
+        order = np.argsort(-scores, axis=1)[:, :probe]
+        return pd.Series(list(order.astype(np.int32)))
+
+    assigned = model.transform(unit).select("id", F.col("prediction").cast("int").alias("cell"))
+    rec_cells = records.join(assigned, "id")
+    sizes = rec_cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+    subs = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("n") / max_cell_rows)).cast("int").alias("subs"))
+    # ``subs`` has one row per cell (at most ``max_cells`` rows).
+    rec_blocks = rec_cells.join(F.broadcast(subs), "cell").withColumn(
+        "sub", F.pmod(F.xxhash64("id"), F.col("subs")).cast("int")).drop("subs")
+    keyed = usable_q.withColumn("qkey", F.sha2(F.to_json("embedding"), 256))
+    distinct_q = keyed.select("qkey", "embedding").dropDuplicates(["qkey"])
+    q_blocks = (distinct_q.withColumn("cell", F.explode(nearest_cells(F.col("embedding"))))
+                .join(F.broadcast(subs), "cell")
+                .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("subs") - 1))).drop("subs"))
+    kernel = cosine_kernel(k)
+
+    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return empty_frame(_cosine_schema())
+        out = kernel(left.drop(columns=["cell", "sub"]), right.drop(columns=["cell", "sub"]))
+        return out if len(out) else empty_frame(_cosine_schema())
+
+    cands = (q_blocks.groupBy("cell", "sub").cogroup(rec_blocks.groupBy("cell", "sub"))
+             .applyInPandas(run, schema=_cosine_schema()))
+    top = keep_top_k(cands, "qkey", [F.desc("similarity"), F.asc("listing_id")], k)
+    found = top.groupBy("qkey").agg(F.count(F.lit(1)).alias("n"))
+    short = distinct_q.join(found.where(F.col("n") >= min(k, n_rec)), "qkey", "left_anti")
+    exact = cosine_top_k(short.withColumnRenamed("qkey", "_q"), index, k, dim, "_q").withColumnRenamed(
+        "_q", "qkey").select("qkey", "position", "listing_id", "similarity")
+    complete = top.join(short.select("qkey"), "qkey", "left_anti").select(
+        "qkey", "position", "listing_id", "similarity").unionByName(exact)
+    return keyed.select(query_key, "qkey").join(complete, "qkey").select(
+        query_key, "position", "listing_id", "similarity")

@@ -210,3 +210,8 @@ def embed_texts(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("question").alias("kind"), F.col("request_id").alias("key"),
         F.col("clean_question").alias("text"))
     return embed(titles.unionByName(questions), "text")
+
+
+def approx_cosine_top_k(spark: SparkSession, base_dir: str) -> DataFrame:
+    return V.approx_cosine_top_k(read_table(spark, base_dir, "request_vectors"),
+                                 read_table(spark, base_dir, "vector_index"), 5, 64)
