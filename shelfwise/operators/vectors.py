@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 
 from shelfwise.operators.blocked import blocked_candidates, empty_frame, keep_top_k
+from shelfwise.session import materialize
 
 META_FIELDS = ["title", "author", "publisher", "pub_date", "sale_price", "list_price",
                "discount_int", "rank", "link"]
@@ -198,22 +197,31 @@ def similarity_floor(hits: DataFrame, floor: float = 0.20) -> DataFrame:
     return hits.where(F.col("similarity") >= F.lit(floor))
 
 
-def _normalized(c: Column) -> Column:
-    norm = F.sqrt(F.aggregate(c, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x))
-    return F.transform(c, lambda x: x.cast("double") / norm)
+def _spherical_kmeans(sample: np.ndarray, cells: int, iterations: int, seed: int) -> np.ndarray:
+    """Unit-length centroids of a bounded sample of unit vectors (Lloyd's iterations)."""
+    rng = np.random.default_rng(seed)
+    centers = sample[rng.choice(len(sample), size=min(cells, len(sample)), replace=False)]
+    for _ in range(iterations):
+        nearest = np.argmax(sample @ centers.T, axis=1)
+        sums = np.zeros_like(centers)
+        np.add.at(sums, nearest, sample)
+        norms = np.linalg.norm(sums, axis=1, keepdims=True)
+        centers = np.where(norms > 0, sums / np.maximum(norms, 1e-300), centers)
+    return centers
 
 
 def approx_cosine_top_k(queries: DataFrame, index: DataFrame, k: int = 5, dim: int = 64,
                         query_key: str = "request_id", n_probe: int = 8, max_cells: int = 1024,
-                        train_rows: int = 200_000, max_cell_rows: int = 50_000,
-                        seed: int = 17) -> DataFrame:
+                        train_rows: int = 20_000, max_cell_rows: int = 50_000,
+                        train_iterations: int = 10, seed: int = 17) -> DataFrame:
     """Approximate k nearest records per query with an inverted-file (IVF) partition.
 
-    Records are assigned to the nearest of about sqrt(n) k-means centroids (trained by
-    Spark ML on a bounded sample of unit vectors); each query is scored exactly, but
-    only against the records of its ``n_probe`` nearest cells, so the work per query
-    shrinks from n to about n * n_probe / cells. A cell larger than ``max_cell_rows`` is
-    split into hashed sub-blocks, so one crowded cell never lands in one task. Returned
+    About sqrt(n) centroids (at most ``max_cells``) are trained by spherical k-means on
+    a sample of at most ``train_rows`` unit vectors; every record is assigned to its
+    nearest centroid on the executors, and each query is scored exactly, but only
+    against the records of its ``n_probe`` nearest cells, so the work per query shrinks
+    from n to about n * n_probe / cells. A cell larger than ``max_cell_rows`` is split
+    into hashed sub-blocks, so one crowded cell never lands in one task. Returned
     similarities are exact; queries whose probed cells hold fewer than k records are
     answered by the exact search instead, so every usable query gets min(k, n) rows.
     """
@@ -226,25 +234,30 @@ def approx_cosine_top_k(queries: DataFrame, index: DataFrame, k: int = 5, dim: i
         return cosine_top_k(queries, index, k, dim, query_key).select(
             query_key, "position", "listing_id", "similarity")
     cells = max(1, min(max_cells, int(round(n_rec ** 0.5))))
-    unit = records.select("id", array_to_vector(_normalized(F.col("embedding"))).alias("features"))
-    sample = unit.sample(fraction=min(1.0, train_rows / n_rec), seed=seed)
-    model = KMeans(k=cells, seed=seed, maxIter=20, featuresCol="features").fit(sample)
-    # At most ``max_cells`` centroids of ``dim`` values reach the driver and the tasks.
-    centers = np.stack(model.clusterCenters())
-    centers = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
+    # A bounded sample (at most ``train_rows`` vectors) reaches the driver for training.
+    picked = (records.sample(fraction=min(1.0, 2.0 * train_rows / n_rec), seed=seed)
+              .select("embedding").limit(train_rows).collect())
+    sample = np.asarray([r.embedding for r in picked], dtype=np.float64)
+    sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    centers = _spherical_kmeans(sample, cells, train_iterations, seed)
     probe = min(n_probe, len(centers))
     bc = spark.sparkContext.broadcast(centers)
 
-    @pandas_udf(T.ArrayType(T.IntegerType()))
-    def nearest_cells(vs: pd.Series) -> pd.Series:
+    def ranked_cells(vs: pd.Series, top: int) -> np.ndarray:
         m = np.stack(vs.to_numpy()).astype(np.float64)
         m = m / np.linalg.norm(m, axis=1, keepdims=True)
-        scores = m @ bc.value.T
-        order = np.argsort(-scores, axis=1)[:, :probe]
-        return pd.Series(list(order.astype(np.int32)))
+        return np.argsort(-(m @ bc.value.T), axis=1)[:, :top].astype(np.int32)
+
+    @pandas_udf(T.ArrayType(T.IntegerType()))
+    def nearest_cells(vs: pd.Series) -> pd.Series:
+        return pd.Series(list(ranked_cells(vs, probe)))
+
+    @pandas_udf(T.IntegerType())
+    def nearest_cell(vs: pd.Series) -> pd.Series:
+        return pd.Series(ranked_cells(vs, 1)[:, 0])
 
-    assigned = model.transform(unit).select("id", F.col("prediction").cast("int").alias("cell"))
-    rec_cells = records.join(assigned, "id")
+    rec_cells = records.withColumn("cell", nearest_cell(F.col("embedding")))
+    rec_cells = materialize(rec_cells)
     sizes = rec_cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
     subs = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("n") / max_cell_rows)).cast("int").alias("subs"))
     # ``subs`` has one row per cell (at most ``max_cells`` rows).
@@ -266,11 +279,13 @@ def approx_cosine_top_k(queries: DataFrame, index: DataFrame, k: int = 5, dim: i
     cands = (q_blocks.groupBy("cell", "sub").cogroup(rec_blocks.groupBy("cell", "sub"))
              .applyInPandas(run, schema=_cosine_schema()))
     top = keep_top_k(cands, "qkey", [F.desc("similarity"), F.asc("listing_id")], k)
+    top = materialize(top.select("qkey", "position", "listing_id", "similarity"))
     found = top.groupBy("qkey").agg(F.count(F.lit(1)).alias("n"))
-    short = distinct_q.join(found.where(F.col("n") >= min(k, n_rec)), "qkey", "left_anti")
-    exact = cosine_top_k(short.withColumnRenamed("qkey", "_q"), index, k, dim, "_q").withColumnRenamed(
-        "_q", "qkey").select("qkey", "position", "listing_id", "similarity")
-    complete = top.join(short.select("qkey"), "qkey", "left_anti").select(
-        "qkey", "position", "listing_id", "similarity").unionByName(exact)
+    short = materialize(distinct_q.join(found.where(F.col("n") >= min(k, n_rec)), "qkey", "left_anti"))
+    complete = top
+    if short.limit(1).count():
+        exact = cosine_top_k(short.withColumnRenamed("qkey", "_q"), index, k, dim, "_q").withColumnRenamed(
+            "_q", "qkey").select("qkey", "position", "listing_id", "similarity")
+        complete = top.join(short.select("qkey"), "qkey", "left_anti").unionByName(exact)
     return keyed.select(query_key, "qkey").join(complete, "qkey").select(
         query_key, "position", "listing_id", "similarity")
