@@ -134,7 +134,7 @@ def _exact_cosine(q: np.ndarray, r: np.ndarray) -> np.ndarray:
     return dot / (qn * rn)
 
 
-def cosine_kernel(k: int, chunk: int = 256, margin: float = 1e-9):
+def cosine_kernel(k: int, chunk: int = 64, margin: float = 1e-9):
     """Score one cell: exact cosine similarity in double, k best per query, ties by listing id.
 
     A matrix product finds the candidates (everything within ``margin`` of the k-th

@@ -128,7 +128,7 @@ def export_rank_slice(spark: SparkSession, base_dir: str, lo: int = 1, hi: int =
                       out_dir: str | None = None) -> DataFrame:
     """A rank slice with every catalogue column, numbered in source order, written as CSV."""
     out = out_dir or run_dir(spark, "rank_slice")
-    numbered = number_rows(rank_range(catalog(spark, base_dir), lo, hi), ["listing_id"])
+    numbered = number_rows(rank_range(catalog(spark, base_dir, (lo, hi)), lo, hi), ["listing_id"])
     full = numbered.select("position", *CATALOG_COLUMNS)
     CSV.write_table_csv(full, f"{out}/csv", ["position"])
     return full.select(*EXPORT_COLUMNS)

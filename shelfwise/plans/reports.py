@@ -46,7 +46,7 @@ def publisher_avg_price(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top100_publisher_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Among the top 100 ranks, the 15 publishers with most rows and their mean price."""
-    return A.top100_publisher_prices(catalog(spark, base_dir), 1, 100, 15).select(
+    return A.top100_publisher_prices(catalog(spark, base_dir, (1, 100)), 1, 100, 15).select(
         "publisher", "n_books", "avg_sale_price", "position")
 
 
@@ -103,7 +103,7 @@ def overview_page(spark: SparkSession, base_dir: str, lo: int = 1, hi: int = 50,
     """
     out = out_dir or run_dir(spark, "overview_page")
     cat = catalog(spark, base_dir)
-    sliced = rank_range(cat, lo, hi)
+    sliced = rank_range(catalog(spark, base_dir, (lo, hi)), lo, hi)
     _write(A.top_publishers(sliced, 15), f"{out}/top_publishers")
     _write(A.publication_trend(sliced), f"{out}/publication_trend")
     _write(A.price_histogram(sliced, 40), f"{out}/price_histogram")
