@@ -128,8 +128,8 @@ class TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
-def _first(scope: Node, anc: tuple[str, set[str]] | None, sel: tuple[str, set[str]]) -> Node | None:
-    for n in scope.walk():
+def _first(nodes: list[Node], anc: tuple[str, set[str]] | None, sel: tuple[str, set[str]]) -> Node | None:
+    for n in nodes:
         if n.matches(sel) and (anc is None or n.has_ancestor(anc)):
             return n
     return None
@@ -157,8 +157,9 @@ def parse_page(html: str) -> tuple[dict, list[dict]]:
     items = []
     for no, li in enumerate(lis, start=1):
         item = {"item_no": no, "goods_no": (li.attrs.get("data-goods-no") or "").strip()}
+        inside = list(li.walk())
         for field, (anc, sel) in FIELD_SELECTORS.items():
-            hit = _first(li, anc, sel)
+            hit = _first(inside, anc, sel)
             item[field] = None if hit is None else hit.text().strip()
         items.append(item)
     return {"n_li": len(lis), "end_title": end_title, "page_links": links}, items
