@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -274,13 +274,13 @@ def select_pages(parsed: DataFrame, items: DataFrame | None = None) -> DataFrame
              .where(F.col("page_no").between(1, F.col("total_pages")))
              .join(per_page, ["crawl_id", "page_no"], "left")
              .withColumn("n_items", F.coalesce("n_items", F.lit(0))))
-    # One row per page of a crawl reaches this window: a crawl's page count is bounded
-    # by its page total, not by the number of listings.
-    crawl = Window.partitionBy("crawl_id")
-    cut = F.min(F.when(F.col("n_li") == 0, F.col("page_no"))).over(crawl)
-    first_ok = F.max(F.when((F.col("page_no") == 1) & (F.col("n_li") > 0) & (F.col("n_items") > 0), 1)).over(crawl)
-    return (pages.withColumn("_cut", cut).withColumn("_ok", first_ok)
-            .where(F.col("_ok").isNotNull() & (F.col("_cut").isNull() | (F.col("page_no") < F.col("_cut"))))
+    # Per crawl: the first empty page and whether page 1 has a valid item. Partial
+    # aggregates, so a crawl with very many pages is still reduced before it moves.
+    rules = pages.groupBy("crawl_id").agg(
+        F.min(F.when(F.col("n_li") == 0, F.col("page_no"))).alias("_cut"),
+        F.max(F.when((F.col("page_no") == 1) & (F.col("n_li") > 0) & (F.col("n_items") > 0), 1)).alias("_ok"))
+    return (pages.join(rules.where(F.col("_ok").isNotNull()), "crawl_id")
+            .where(F.col("_cut").isNull() | (F.col("page_no") < F.col("_cut")))
             .select("crawl_id", "page_no", "n_items"))
 
 

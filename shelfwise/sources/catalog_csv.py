@@ -60,14 +60,16 @@ def crawl_id_from_path(path: Column) -> Column:
 
 def write_listing_csv(df: DataFrame, path: str, order: Sequence[str], by: str = "crawl_id",
                       bom: bool = True) -> None:
-    """One headed CSV per value of ``by`` (folder ``by=<value>``), rows sorted by ``order``.
+    """One headed CSV output per value of ``by`` (folder ``by=<value>``), sorted by ``order``.
 
     Columns are the 13 raw fields under their Korean header names; a byte-order mark
-    starts every file when ``bom`` is set. Nulls are written as empty fields. Each
-    crawl goes to exactly one task, since a crawl is one file.
+    starts every file when ``bom`` is set. Nulls are written as empty fields. Rows are
+    range-partitioned on (``by``, ``order``), so a small crawl is one file while a very
+    large crawl is spread over several tasks and becomes several part files whose
+    name order is the row order (each with the header, as the reader expects).
     """
     header = [(BOM + h) if (bom and i == 0) else h for i, h in enumerate(KOREAN_HEADER)]
-    out = (df.repartition(by).sortWithinPartitions(by, *order)
+    out = (df.repartitionByRange(by, *order).sortWithinPartitions(by, *order)
            .select(by, *[F.col(f).cast("string").alias(h) for f, h in zip(RAW_FIELDS, header)]))
     (out.write.partitionBy(by).options(**_CSV_OPTIONS).option("emptyValue", '""')
      .mode("errorifexists").csv(path))
