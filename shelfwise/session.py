@@ -19,13 +19,17 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write stored tables and streaming progress below it, so that every executor
     can reach them and a lost executor does not lose them.
     """
-    value = spark.conf.get(CHECKPOINT_KEY, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    value = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; point it at a folder shared by all executors")
+        # A single-machine session: every task runs here, so a local folder is shared.
+        value = tempfile.mkdtemp(prefix="shelfwise-checkpoints-")
+        spark.conf.set(CHECKPOINT_KEY, value)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
@@ -89,6 +93,7 @@ def materialize(df: DataFrame) -> DataFrame:
     them instead of recomputing the plan; the checkpoint files in the shared folder then
     serve every later use and survive lost executors.
     """
+    shared_dir(df.sparkSession)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = kept.checkpoint(eager=True)
     kept.unpersist()
