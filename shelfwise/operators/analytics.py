@@ -303,3 +303,30 @@ def shelf_crawl_summary(catalog: DataFrame, crawl_runs: DataFrame, shelves: Data
                  F.count(F.when(F.col("finished_at").isNull(), 1)).alias("n_unfinished"))
             .select("category_id", "crawl_day", "name_ko", "n_crawls", "n_books",
                     "avg_sale_price", "n_unfinished"))
+
+
+def bestseller_movement(catalog: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Rank and price change of every product against the shelf's previous crawl.
+
+    Crawls of a shelf are numbered by start time; a product listed twice in one crawl
+    counts by its first row (smallest listing id). Each crawl's products are joined to
+    the previous crawl's on (shelf, product, crawl number - 1), an equi-join that
+    spreads a product present in every crawl over all crawl numbers instead of one
+    window partition. ``rank_change`` is positive when the product climbed; the
+    previous values are null for a product new to the list.
+    """
+    firsts = (catalog.groupBy("crawl_id", "goods_no")
+              .agg(F.min_by(F.struct("rank", "sale_price"), F.col("listing_id")).alias("_f"))
+              .select("crawl_id", "goods_no", F.col("_f.rank").alias("rank"),
+                      F.col("_f.sale_price").alias("sale_price")))
+    crawls = number_rows(crawl_runs.select("crawl_id", "category_id", "started_at"),
+                         ["started_at", "crawl_id"], ["category_id"], name="crawl_no")
+    current = firsts.join(crawls.select("crawl_id", "category_id", "crawl_no"), "crawl_id")
+    previous = current.select(
+        "category_id", "goods_no", (F.col("crawl_no") + 1).alias("crawl_no"),
+        F.col("rank").alias("prev_rank"), F.col("sale_price").alias("prev_sale_price"))
+    return (current.join(previous, ["category_id", "goods_no", "crawl_no"], "left")
+            .select("category_id", "crawl_id", "crawl_no", "goods_no", "rank", "prev_rank",
+                    (F.col("prev_rank") - F.col("rank")).alias("rank_change"),
+                    "sale_price", "prev_sale_price",
+                    (F.col("sale_price") - F.col("prev_sale_price")).alias("price_change")))

@@ -323,3 +323,19 @@ ORACLES: dict[str, str] = {
     "strip_stopwords": STRIP_STOPWORDS,
     "fallback_conditions": FALLBACK_CONDITIONS,
 }
+
+BESTSELLER_MOVEMENT = _with("""
+f AS (SELECT crawl_id, goods_no, arg_min(rank, listing_id) AS rank, arg_min(sale_price, listing_id) AS sale_price
+      FROM cat GROUP BY crawl_id, goods_no),
+c AS (SELECT crawl_id, category_id,
+             CAST(row_number() OVER (PARTITION BY category_id ORDER BY started_at, crawl_id) AS INTEGER) AS crawl_no
+      FROM crawl_runs),
+cur AS (SELECT f.*, c.category_id, c.crawl_no FROM f JOIN c USING (crawl_id))
+SELECT a.category_id, a.crawl_id, a.crawl_no, a.goods_no, a.rank, b.rank AS prev_rank,
+       b.rank - a.rank AS rank_change, a.sale_price, b.sale_price AS prev_sale_price,
+       a.sale_price - b.sale_price AS price_change
+FROM cur a LEFT JOIN cur b
+  ON a.category_id = b.category_id AND a.goods_no = b.goods_no AND a.crawl_no = b.crawl_no + 1
+""")
+
+ORACLES["bestseller_movement"] = BESTSELLER_MOVEMENT

@@ -139,3 +139,8 @@ def publisher_analysis_page(spark: SparkSession, base_dir: str, n: int = 15,
     return (top.join(avg, "publisher").join(box, "publisher")
             .select("position", "publisher", "n_books", "avg_sale_price", "q1", "median", "q3",
                     "n_outliers"))
+
+
+def bestseller_movement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's rank and price change since the previous crawl of its shelf."""
+    return A.bestseller_movement(catalog(spark, base_dir), read_table(spark, base_dir, "crawl_runs"))
