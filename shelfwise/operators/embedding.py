@@ -11,12 +11,14 @@ factory that loads one (for example an ONNX export) where semantic vectors are n
 
 from __future__ import annotations
 
+import hashlib
 import unicodedata
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +27,7 @@ from pyspark.sql.functions import pandas_udf
 Encoder = Callable[[list[str]], np.ndarray]
 EncoderFactory = Callable[[], Encoder]
 
-_ENCODERS: dict[object, Encoder] = {}
+_ENCODERS: dict[str, Encoder] = {}
 
 
 class HashingEncoder:
@@ -52,12 +54,21 @@ def hashing_encoder(dim: int = 64) -> EncoderFactory:
     return lambda: HashingEncoder(dim)
 
 
+def cached_per_worker(cache: dict, factory: Callable[[], object]) -> object:
+    """``factory()`` built once per Python worker process and reused by later tasks.
+
+    Each task receives its own unpickled copy of the factory, so the cache is keyed by
+    the factory's pickled form rather than by object identity.
+    """
+    key = hashlib.sha1(cloudpickle.dumps(factory)).hexdigest()
+    made = cache.get(key)
+    if made is None:
+        made = cache[key] = factory()
+    return made
+
+
 def _encoder(factory: EncoderFactory) -> Encoder:
-    enc = _ENCODERS.get(factory)
-    if enc is None:
-        enc = factory()
-        _ENCODERS[factory] = enc
-    return enc
+    return cached_per_worker(_ENCODERS, factory)
 
 
 def embed_column(text: Column | str, factory: EncoderFactory | None = None) -> Column:
