@@ -42,3 +42,79 @@ def test_approx_cosine_recall_and_exact_similarities(spark, sf001):
         q = np.asarray(vecs[r.request_id], dtype=np.float64)
         v = np.asarray(recs[r.listing_id], dtype=np.float64)
         assert abs(r.similarity - q @ v / (np.linalg.norm(q) * np.linalg.norm(v))) < 1e-6
+
+
+def _clean_int(t):
+    digits = "".join(ch for ch in (t or "") if "0" <= ch <= "9")
+    return int(digits) if digits and int(digits) < 2 ** 63 else 0
+
+
+def _coerce(t):
+    import re
+    s = (t or "").strip()
+    return int(s.split(".")[0]) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", s) and \
+        abs(int(s.split(".")[0])) < 2 ** 63 else 0
+
+
+def test_hybrid_retrieve_against_python(spark, sf001):
+    import re
+
+    from shelfwise.operators.retrieval import FALLBACK_STOPWORDS, decode_reply
+
+    con = duck(sf001)
+    books = con.execute("SELECT listing_id, rank, title, subtitle, author, sale_price, sale_index "
+                        "FROM book_listings").fetchall()
+    cat = [dict(lid=b[0], rank=b[1] or 0, price=_clean_int(b[5]), si=_coerce(b[6]),
+                text=(_key(b[2]), _key(b[4] or None), _key(b[3] or None))) for b in books]
+    recs = [(lid, np.asarray(e, dtype=np.float64)) for lid, e in con.execute(
+        "SELECT listing_id, embedding FROM vector_index").fetchall()
+        if e is not None and len(e) == 64 and all(x is not None for x in e) and any(e)]
+    rvec = {q: e for q, e in con.execute("SELECT request_id, embedding FROM request_vectors").fetchall()}
+    reqs = con.execute("SELECT request_id, question, model_reply FROM chat_requests").fetchall()
+
+    def search(c):
+        kw = _key(c.get("keywords")).strip()
+        hits = [b for b in cat
+                if (c.get("min_price") is None or b["price"] >= c["min_price"])
+                and (c.get("max_price") is None or b["price"] <= c["max_price"])
+                and (c.get("min_sale_index") is None or b["si"] >= c["min_sale_index"])
+                and (c.get("max_sale_index") is None or b["si"] <= c["max_sale_index"])
+                and (not kw or any(kw in t for t in b["text"]))]
+        col = {"price": "price", "sale_index": "si", "rank": "rank"}.get(c.get("sort_by"))
+        if col:
+            sign = -1 if c.get("sort_order") == "desc" else 1
+        elif c.get("min_sale_index") is not None:
+            col, sign = "si", -1
+        elif c.get("min_price") is not None or c.get("max_price") is not None:
+            col, sign = "price", 1
+        else:
+            col, sign = "lid", 1
+        return [b["lid"] for b in sorted(hits, key=lambda b: (sign * b[col], b["lid"]))[:5]]
+
+    expect = {}
+    for rid, question, reply in reqs:
+        c = decode_reply(reply) or {}
+        numeric = any(c.get(k) is not None for k in ("min_price", "max_price", "min_sale_index", "max_sale_index"))
+        ids = []
+        if numeric:
+            ids = search(c)
+        else:
+            e = rvec.get(rid)
+            if e is not None and len(e) == 64 and all(x is not None for x in e) and any(e):
+                q = np.asarray(e, dtype=np.float64)
+                sims = sorted(((-(q @ v) / (np.linalg.norm(q) * np.linalg.norm(v)), lid) for lid, v in recs))[:5]
+                ids = [lid for s, lid in sims if -s >= 0.20]
+        if not ids:
+            toks = [t for t in re.findall(r"[가-힣a-zA-Z0-9]+", question)
+                    if len(t) > 1 and t not in FALLBACK_STOPWORDS]
+            if toks:
+                popular = "인기" in question or "베스트" in question
+                ids = search({"keywords": toks[0], "sort_by": "sale_index" if popular else None,
+                              "sort_order": "desc"})
+        expect[rid] = ids
+
+    got = {}
+    for r in assistant.hybrid_retrieve(spark, sf001).collect():
+        got.setdefault(r.request_id, []).append((r.position, r.listing_id))
+    for rid, ids in expect.items():
+        assert [lid for _, lid in sorted(got.get(rid, []))] == ids, rid
