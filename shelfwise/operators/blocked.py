@@ -43,15 +43,17 @@ def block_count(rows: int, rows_per_block: int) -> int:
 
 def blocked_candidates(queries: DataFrame, items: DataFrame, query_key: str, item_key: str,
                        kernel: Kernel, schema: T.StructType,
-                       query_block_rows: int = 4096, item_block_rows: int = 100_000) -> DataFrame:
+                       query_block_rows: int = 4096, item_block_rows: int = 100_000,
+                       n_queries: int | None = None, n_items: int | None = None) -> DataFrame:
     """Run ``kernel(query_rows, item_rows)`` on every (query block, item block) cell.
 
     The kernel returns at most k candidate rows per query of its cell, in ``schema``.
-    Block counts come from two row counts (small actions); the cells themselves run
-    as one cogrouped pandas job.
+    Block counts come from row counts; callers may pass upper bounds (for example the
+    stored table's row count, which Parquet answers from file metadata) to avoid an
+    extra pass. The cells themselves run as one cogrouped pandas job.
     """
-    n_q = queries.count()
-    n_i = items.count()
+    n_q = queries.count() if n_queries is None else n_queries
+    n_i = items.count() if n_items is None else n_items
     qb, ib = block_count(n_q, query_block_rows), block_count(n_i, item_block_rows)
     # Use at least one item block per core, so small inputs still run in parallel;
     # queries are the small side that is copied per item block.

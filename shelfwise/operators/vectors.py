@@ -185,8 +185,10 @@ def cosine_top_k(queries: DataFrame, index: DataFrame, k: int = 5, dim: int = 64
     distinct_q = keyed.select("qkey", "embedding").dropDuplicates(["qkey"])
     records = index.where(usable_vector("embedding", dim)).select(
         "listing_id", "id", "embedding", *[F.col("meta")[f].alias(f) for f in META_FIELDS])
+    # Stored row counts bound the usable ones and come from Parquet metadata.
     cands = blocked_candidates(distinct_q, records, "qkey", "id", cosine_kernel(k),
-                               _cosine_schema(), query_block_rows, item_block_rows)
+                               _cosine_schema(), query_block_rows, item_block_rows,
+                               n_queries=queries.count(), n_items=index.count())
     top = keep_top_k(cands, "qkey", [F.desc("similarity"), F.asc("listing_id")], k)
     return keyed.select(query_key, "qkey").join(top, "qkey").select(
         query_key, "position", "id", "listing_id", "similarity", *META_FIELDS)
