@@ -339,3 +339,166 @@ FROM cur a LEFT JOIN cur b
 """)
 
 ORACLES["bestseller_movement"] = BESTSELLER_MOVEMENT
+
+OVERVIEW_PAGE = OVERVIEW_METRICS
+PRICE_ANALYSIS_PAGE = DISCOUNT_BANDS
+
+PUBLISHER_ANALYSIS_PAGE = _with("""
+c AS (SELECT publisher, count(*) AS n_books, avg(sale_price) AS avg_sale_price
+      FROM cat WHERE publisher IS NOT NULL GROUP BY publisher),
+t AS (SELECT *, row_number() OVER (ORDER BY n_books DESC, publisher COLLATE "C") AS rn FROM c),
+top AS (SELECT * FROM t WHERE rn <= 15),
+r AS (SELECT publisher, sale_price FROM cat WHERE publisher IN (SELECT publisher FROM top)),
+q AS (SELECT publisher, quantile_cont(sale_price, 0.25) AS q1, quantile_cont(sale_price, 0.5) AS median,
+             quantile_cont(sale_price, 0.75) AS q3 FROM r GROUP BY publisher),
+o AS (SELECT q.publisher, count(*) FILTER (WHERE r.sale_price < q.q1 - 1.5 * (q.q3 - q.q1)
+                                          OR r.sale_price > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers
+      FROM q JOIN r USING (publisher) GROUP BY q.publisher)
+SELECT CAST(top.rn AS INTEGER) AS position, top.publisher, top.n_books, top.avg_sale_price,
+       q.q1, q.median, q.q3, o.n_outliers
+FROM top JOIN q USING (publisher) JOIN o USING (publisher)
+""")
+
+_VECTORS = "v AS (SELECT listing_id, any_value(embedding) AS embedding FROM book_vectors GROUP BY listing_id)"
+
+ATTACH_VECTORS = _with(f"""
+{_VECTORS}
+SELECT c.listing_id, c.title, v.embedding, CAST(len(v.embedding) AS INTEGER) AS dim
+FROM cat c JOIN v USING (listing_id)
+""")
+
+_RECORDS = f"""
+{_VECTORS},
+rec AS (
+  SELECT 'book_' || CAST(c.listing_id AS VARCHAR) AS id, c.listing_id, coalesce(c.title, '') AS document,
+         v.embedding,
+         struct_pack(title := coalesce(c.title, ''), author := coalesce(c.author, ''),
+                     publisher := coalesce(c.publisher, ''), pub_date := coalesce(c.pub_date, ''),
+                     sale_price := c.sale_price, list_price := c.list_price,
+                     discount_int := c.discount_int, rank := c.rank, link := c.link) AS meta
+  FROM cat c JOIN v USING (listing_id)
+  WHERE v.embedding IS NOT NULL AND len(v.embedding) = 64 AND list_count(v.embedding) = 64)
+"""
+
+INDEX_RECORDS = _with(_RECORDS + "SELECT * FROM rec")
+
+_UPSERTED = """
+merged AS (
+  SELECT id, listing_id, document, embedding FROM vector_index WHERE id NOT IN (SELECT id FROM rec)
+  UNION ALL SELECT id, listing_id, document, embedding FROM rec)
+"""
+
+BUILD_VECTOR_INDEX = _with(_RECORDS + "," + _UPSERTED + """,
+s AS (SELECT count(*) FILTER (WHERE contains(document, chr(65533))) AS damaged, count(*) AS n
+      FROM vector_index),
+k AS (SELECT (SELECT damaged FROM s) = 0 AND (SELECT n FROM s) >= (SELECT count(*) FROM cat)
+             AND (SELECT n FROM s) > 0 AS keep)
+SELECT id, listing_id, document, embedding FROM vector_index WHERE (SELECT keep FROM k)
+UNION ALL
+SELECT * FROM merged WHERE NOT (SELECT keep FROM k)
+""")
+
+INCREMENTAL_INDEX_UPSERT = _with(_RECORDS + "," + _UPSERTED + """
+SELECT id, listing_id, document FROM merged
+""")
+
+WRITE_CATALOG_CSV = _with("""
+q AS (SELECT crawl_id, CAST(row_number() OVER (PARTITION BY crawl_id ORDER BY rank, listing_id) AS INTEGER)
+             AS position, listing_id, rank FROM cat)
+SELECT * FROM q
+""")
+
+EXPORT_RANK_SLICE = _with("""
+q AS (SELECT listing_id, rank, goods_no, title, publisher, sale_price, list_price, discount_pct,
+             discount_int, pub_ym, link FROM cat WHERE rank BETWEEN 1 AND 50)
+SELECT CAST(row_number() OVER (ORDER BY listing_id) AS INTEGER) AS position, * FROM q
+""")
+
+STREAM_CATALOG_APPEND = _with("""
+q AS (SELECT listing_id, crawl_id, rank, sale_price, list_price, discount_int, sale_index, pub_ym FROM cat)
+SELECT * FROM q
+""")
+
+ORACLES.update({
+    "overview_page": OVERVIEW_PAGE,
+    "price_analysis_page": PRICE_ANALYSIS_PAGE,
+    "publisher_analysis_page": PUBLISHER_ANALYSIS_PAGE,
+    "attach_vectors": ATTACH_VECTORS,
+    "index_records": INDEX_RECORDS,
+    "build_vector_index": BUILD_VECTOR_INDEX,
+    "incremental_index_upsert": INCREMENTAL_INDEX_UPSERT,
+    "write_catalog_csv": WRITE_CATALOG_CSV,
+    "export_rank_slice": EXPORT_RANK_SLICE,
+    "stream_catalog_append": STREAM_CATALOG_APPEND,
+})
+
+# Reply decoding in SQL. DuckDB's JSON validation is more lenient than the job's strict
+# parser in three ways the stored replies never exercise (NaN, trailing commas and
+# repeated keys); every other rule is stated exactly.
+_DECODED = r"""
+s AS (SELECT request_id, regexp_replace(model_reply, '^\s+|\s+$', '', 'g') AS t FROM chat_requests),
+l AS (SELECT request_id, t, CASE WHEN starts_with(t, '```') THEN string_split(t, chr(10))[2:] END AS body
+      FROM s),
+c AS (SELECT request_id,
+        CASE WHEN t IS NULL THEN NULL
+             WHEN NOT starts_with(t, '```') THEN t
+             WHEN len(body) = 0 THEN NULL
+             WHEN starts_with(body[-1], '```')
+               THEN regexp_replace(array_to_string(body[:-2], chr(10)), '^\s+|\s+$', '', 'g')
+             ELSE regexp_replace(array_to_string(body, chr(10)), '^\s+|\s+$', '', 'g') END AS content
+      FROM l),
+j AS (SELECT request_id, CASE WHEN json_valid(content) AND json_type(content) = 'OBJECT' THEN content END AS j
+      FROM c),
+k AS (SELECT request_id, j,
+        j IS NOT NULL
+        AND coalesce(json_type(j, '$.min_price'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+        AND coalesce(json_type(j, '$.max_price'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+        AND coalesce(json_type(j, '$.min_sale_index'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+        AND coalesce(json_type(j, '$.max_sale_index'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+        AND coalesce(json_type(j, '$.sort_by'), 'NULL') IN ('NULL', 'VARCHAR')
+        AND coalesce(json_type(j, '$.sort_order'), 'NULL') IN ('NULL', 'VARCHAR')
+        AND coalesce(json_type(j, '$.keywords'), 'NULL') IN ('NULL', 'VARCHAR') AS ok
+      FROM j),
+d AS (SELECT request_id, coalesce(ok, false) AS parse_ok,
+        CASE WHEN ok THEN CAST(json_extract_string(j, '$.min_price') AS BIGINT) END AS min_price,
+        CASE WHEN ok THEN CAST(json_extract_string(j, '$.max_price') AS BIGINT) END AS max_price,
+        CASE WHEN ok THEN CAST(json_extract_string(j, '$.min_sale_index') AS BIGINT) END AS min_sale_index,
+        CASE WHEN ok THEN CAST(json_extract_string(j, '$.max_sale_index') AS BIGINT) END AS max_sale_index,
+        CASE WHEN ok THEN json_extract_string(j, '$.sort_by') END AS sort_by,
+        CASE WHEN ok THEN json_extract_string(j, '$.sort_order') END AS sort_order,
+        CASE WHEN ok THEN json_extract_string(j, '$.keywords') END AS keywords
+      FROM k),
+r AS (SELECT *, CASE WHEN coalesce(min_price, max_price, min_sale_index, max_sale_index) IS NOT NULL
+                     THEN 'numeric' ELSE 'vector' END AS route FROM d)
+"""
+
+DECODE_CONDITIONS = "WITH " + _DECODED.strip() + """
+SELECT request_id, parse_ok, min_price, max_price, min_sale_index, max_sale_index, sort_by, sort_order, keywords
+FROM r
+"""
+
+ROUTE_REQUESTS = "WITH " + _DECODED.strip() + "\nSELECT request_id, route FROM r\n"
+
+DESCRIBE_FILTERS = "WITH " + _DECODED.strip() + r"""
+SELECT request_id, concat_ws(', ',
+  CASE WHEN min_price IS NOT NULL AND max_price IS NOT NULL
+         THEN '가격: ' || format('{:,}', min_price) || '원 ~ ' || format('{:,}', max_price) || '원'
+       WHEN min_price IS NOT NULL THEN '가격: ' || format('{:,}', min_price) || '원 이상'
+       WHEN max_price IS NOT NULL THEN '가격: ' || format('{:,}', max_price) || '원 이하' END,
+  CASE WHEN min_sale_index IS NOT NULL AND max_sale_index IS NOT NULL
+         THEN '판매지수: ' || format('{:,}', min_sale_index) || ' ~ ' || format('{:,}', max_sale_index)
+       WHEN min_sale_index IS NOT NULL THEN '판매지수: ' || format('{:,}', min_sale_index) || ' 이상'
+       WHEN max_sale_index IS NOT NULL THEN '판매지수: ' || format('{:,}', max_sale_index) || ' 이하' END,
+  CASE WHEN sort_by IS NOT NULL THEN '정렬: '
+         || CASE sort_by WHEN 'price' THEN '가격순' WHEN 'sale_index' THEN '판매지수순'
+                         WHEN 'rank' THEN '순위순' ELSE sort_by END
+         || ' ' || CASE sort_order WHEN 'asc' THEN '오름차순' WHEN 'desc' THEN '내림차순' ELSE '' END END,
+  CASE WHEN length(keywords) > 0 THEN '키워드: ''' || keywords || '''' END) AS summary
+FROM r WHERE route = 'numeric'
+"""
+
+ORACLES.update({
+    "decode_conditions": DECODE_CONDITIONS,
+    "route_requests": ROUTE_REQUESTS,
+    "describe_filters": DESCRIBE_FILTERS,
+})
