@@ -29,6 +29,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
