@@ -302,3 +302,41 @@ def crawl_listings(parsed: DataFrame) -> DataFrame:
     kept = items.join(select_pages(parsed, items).select("crawl_id", "page_no"),
                       ["crawl_id", "page_no"], "left_semi")
     return number_rows(kept, ["rank", "page_no", "item_no"], ["crawl_id"])
+
+
+def crawl_health(pages: DataFrame, parsed: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """Per crawl with stored pages: fetch counts, failures, refetches, late pages and yield.
+
+    Fetch figures come from partial aggregates over the page rows (the HTML itself is
+    only tested for null); a page is late when its last fetch is earlier than the last
+    fetch of the page before it, found by an equi-join on (crawl, page - 1) rather than
+    a per-crawl window. Page total, first empty page, kept pages and kept items follow
+    the crawler's rules as in ``select_pages``.
+    """
+    per_page = pages.groupBy("crawl_id", "page_no").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct("fetched_at").alias("_times"),
+        F.max(F.col("html").isNotNull()).alias("_has_html"),
+        F.max("fetched_at").alias("_last"))
+    before = per_page.select("crawl_id", (F.col("page_no") + 1).alias("page_no"),
+                             F.col("_last").alias("_prev_last"))
+    paged = per_page.join(before, ["crawl_id", "page_no"], "left")
+    fetches = paged.groupBy("crawl_id").agg(
+        F.sum("_rows").alias("n_fetches"),
+        F.count(F.lit(1)).alias("n_pages"),
+        F.count_if(~F.col("_has_html")).alias("n_failed_pages"),
+        F.count_if(F.col("_times") > 1).alias("n_refetched_pages"),
+        F.count_if(F.col("_last") < F.col("_prev_last")).alias("n_late_pages"))
+    cut = (parsed.where((F.col("item_no") == 0) & (F.col("n_li") == 0))
+           .groupBy("crawl_id").agg(F.min("page_no").alias("first_empty_page")))
+    kept = select_pages(parsed).groupBy("crawl_id").agg(
+        F.count(F.lit(1)).alias("n_kept_pages"), F.sum("n_items").alias("n_kept_items"))
+    runs = crawl_runs.select("crawl_id", "category_id", F.col("finished_at").isNull().alias("unfinished"))
+    return (fetches.join(runs, "crawl_id", "left")
+            .join(page_totals(parsed), "crawl_id", "left")
+            .join(cut, "crawl_id", "left")
+            .join(kept, "crawl_id", "left")
+            .select("crawl_id", "category_id", "unfinished", "n_fetches", "n_pages", "n_failed_pages",
+                    "n_refetched_pages", "n_late_pages", "total_pages", "first_empty_page",
+                    F.coalesce("n_kept_pages", F.lit(0)).alias("n_kept_pages"),
+                    F.coalesce("n_kept_items", F.lit(0)).cast("long").alias("n_kept_items")))

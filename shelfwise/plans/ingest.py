@@ -146,3 +146,9 @@ def load_catalog_files(spark: SparkSession, csv_path: str, out_dir: str | None =
     typed = type_listings(rows, key="row_id")
     write_catalog(typed, out)
     return spark.read.parquet(out)
+
+
+def crawl_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per crawl: how its page fetches went and how many pages and items it yielded."""
+    pages = read_table(spark, base_dir, "list_pages")
+    return X.crawl_health(pages, X.parse_pages(pages), read_table(spark, base_dir, "crawl_runs"))

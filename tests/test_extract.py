@@ -84,3 +84,20 @@ def test_items_totals_and_stop_rules(spark):
     listed = X.crawl_listings(parsed).orderBy("crawl_id", "position").collect()
     assert [(r.crawl_id, r.position, r.page_no, r.item_no) for r in listed if r.crawl_id == "a"] == [
         ("a", 1, 1, 2), ("a", 2, 3, 2), ("a", 3, 1, 1), ("a", 4, 3, 1)]
+
+
+def test_crawl_health(spark):
+    empty = '<ul id="yesBestList"></ul>'
+    rows = [("a", 1, 5, 200, PAGE), ("a", 2, 1, 429, None), ("a", 3, 2, 200, PAGE),
+            ("a", 4, 3, 200, empty), ("a", 3, 2, 200, PAGE), ("a", 3, 9, 200, PAGE),
+            ("c", 1, 0, None, None), ("c", 2, 1, 200, PAGE)]
+    pages = _pages(spark, rows)
+    runs = spark.createDataFrame([("a", "S1", None, None, None, 24)], TABLES["crawl_runs"])
+    got = {r.crawl_id: r for r in X.crawl_health(pages, X.parse_pages(pages), runs).collect()}
+    a, c = got["a"], got["c"]
+    assert (a.category_id, a.unfinished, a.n_fetches, a.n_pages, a.n_failed_pages) == ("S1", True, 6, 4, 1)
+    # Last fetches by page: 5, 1, 9, 3 seconds; pages 2 and 4 finished before the page
+    # ahead of them, so two pages are late.
+    assert (a.n_refetched_pages, a.n_late_pages, a.total_pages, a.first_empty_page) == (1, 2, 5, 4)
+    assert (a.n_kept_pages, a.n_kept_items) == (2, 4)
+    assert (c.category_id, c.n_failed_pages, c.total_pages, c.n_kept_pages, c.n_kept_items) == (None, 1, None, 0, 0)
