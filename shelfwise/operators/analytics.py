@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.clean import ustrip
 from shelfwise.operators.ordering import number_rows
 
 # Discount bands on the whole-number discount, open on the left and closed on the
@@ -330,3 +331,19 @@ def bestseller_movement(catalog: DataFrame, crawl_runs: DataFrame) -> DataFrame:
                     (F.col("prev_rank") - F.col("rank")).alias("rank_change"),
                     "sale_price", "prev_sale_price",
                     (F.col("sale_price") - F.col("prev_sale_price")).alias("price_change")))
+
+
+def publisher_name_variants(catalog: DataFrame) -> DataFrame:
+    """Publisher spellings that differ only by surrounding white space or a '(주)' prefix.
+
+    One row per cleaned name with more than one spelling: the spellings with their row
+    counts (in code-point order) and the total. Counting per spelling first keeps the
+    per-name lists as short as the number of spellings.
+    """
+    key = F.regexp_replace(ustrip(F.col("publisher")), r"^\(주\)(?U)\s*", "")
+    spellings = (catalog.where(F.col("publisher").isNotNull())
+                 .groupBy(key.alias("name"), "publisher").agg(F.count(F.lit(1)).alias("n")))
+    grouped = spellings.groupBy("name").agg(
+        F.count(F.lit(1)).alias("n_spellings"), F.sum("n").alias("n_books"),
+        F.array_sort(F.collect_list(F.struct(F.col("publisher"), F.col("n").alias("n_books")))).alias("spellings"))
+    return grouped.where(F.col("n_spellings") > 1).select("name", "n_spellings", "n_books", "spellings")

@@ -502,3 +502,14 @@ ORACLES.update({
     "route_requests": ROUTE_REQUESTS,
     "describe_filters": DESCRIBE_FILTERS,
 })
+
+PUBLISHER_NAME_VARIANTS = _with(r"""
+s AS (SELECT regexp_replace(regexp_replace(publisher, '^\s+|\s+$', '', 'g'), '^\(주\)\s*', '') AS name,
+             publisher, count(*) AS n
+      FROM cat WHERE publisher IS NOT NULL GROUP BY ALL)
+SELECT name, count(*) AS n_spellings, sum(n) AS n_books,
+       list(struct_pack(publisher := publisher, n_books := n) ORDER BY publisher COLLATE "C", n) AS spellings
+FROM s GROUP BY name HAVING count(*) > 1
+""")
+
+ORACLES["publisher_name_variants"] = PUBLISHER_NAME_VARIANTS

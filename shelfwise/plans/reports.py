@@ -144,3 +144,8 @@ def publisher_analysis_page(spark: SparkSession, base_dir: str, n: int = 15,
 def bestseller_movement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each product's rank and price change since the previous crawl of its shelf."""
     return A.bestseller_movement(catalog(spark, base_dir), read_table(spark, base_dir, "crawl_runs"))
+
+
+def publisher_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publishers written in several ways, for cleaning review."""
+    return A.publisher_name_variants(catalog(spark, base_dir))
