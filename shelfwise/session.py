@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
 import tempfile
 import uuid
@@ -67,22 +69,38 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of the session, once.
 
-    The package is zipped on the driver and handed to ``addPyFile``, which copies it to
-    every executor, so Python UDFs work whatever directory the job was started from.
+    The package is zipped in memory, stored under the shared folder with a name taken
+    from its content (so each version is written once and reused), and handed to
+    ``addPyFile``, which copies it to every executor; Python UDFs then work whatever
+    directory the job was started from.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    fd, path = tempfile.mkstemp(prefix="shelfwise-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(root):
-            for name in files:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(path)
+                    info = zipfile.ZipInfo(os.path.relpath(full, os.path.dirname(root)))
+                    with open(full, "rb") as fh:
+                        zf.writestr(info, fh.read())
+    data = buf.getvalue()
+    target = f"{shared_dir(spark)}/shelfwise/pyfiles/shelfwise-{hashlib.sha1(data).hexdigest()[:16]}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        try:
+            out = fs.create(path, False)
+            out.write(bytearray(data))
+            out.close()
+        except Exception:
+            if not fs.exists(path):
+                raise
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
 
 
