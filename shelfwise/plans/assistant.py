@@ -215,3 +215,24 @@ def embed_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_cosine_top_k(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.approx_cosine_top_k(read_table(spark, base_dir, "request_vectors"),
                                  read_table(spark, base_dir, "vector_index"), 5, 64)
+
+
+def coverage_by_day(requests: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per UTC asking day and routed path: requests answered directly, by fallback, or not."""
+    routed = R.route_requests(R.decode_conditions(requests, keep=("asked_at",)))
+    # One row per request with hits: the route that answered it.
+    answered = hits.groupBy("request_id").agg(F.first("route").alias("answered_by"))
+    micros = F.unix_micros("asked_at")
+    day = F.date_from_unix_date(F.call_function(
+        "div", micros - F.pmod(micros, F.lit(86_400_000_000)), F.lit(86_400_000_000)).cast("int"))
+    return (routed.join(answered, "request_id", "left")
+            .groupBy(day.alias("ask_day"), "route")
+            .agg(F.count(F.lit(1)).alias("n_requests"),
+                 F.count_if(F.col("answered_by") == F.col("route")).alias("n_answered"),
+                 F.count_if(F.col("answered_by") == "fallback").alias("n_fallback"),
+                 F.count_if(F.col("answered_by").isNull()).alias("n_unanswered")))
+
+
+def answer_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many requests each day were answered by their own route, by the fallback, or not."""
+    return coverage_by_day(_requests(spark, base_dir), _hybrid(spark, base_dir))

@@ -118,3 +118,18 @@ def test_hybrid_retrieve_against_python(spark, sf001):
         got.setdefault(r.request_id, []).append((r.position, r.listing_id))
     for rid, ids in expect.items():
         assert [lid for _, lid in sorted(got.get(rid, []))] == ids, rid
+
+
+def test_answer_coverage_adds_up(spark, sf001):
+    cov = assistant.answer_coverage(spark, sf001).collect()
+    hits = assistant.hybrid_retrieve(spark, sf001).toPandas()
+    answered = hits.groupby("request_id")["route"].first()
+    routes = {r.request_id: r.route for r in assistant.route_requests(spark, sf001).collect()}
+    assert sum(r.n_requests for r in cov) == len(routes)
+    for route in ("numeric", "vector"):
+        ids = [q for q, rt in routes.items() if rt == route]
+        own = sum(1 for q in ids if answered.get(q) == route)
+        fb = sum(1 for q in ids if answered.get(q) == "fallback")
+        assert sum(r.n_answered for r in cov if r.route == route) == own
+        assert sum(r.n_fallback for r in cov if r.route == route) == fb
+        assert sum(r.n_unanswered for r in cov if r.route == route) == len(ids) - own - fb
