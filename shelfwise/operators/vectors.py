@@ -175,10 +175,12 @@ def cosine_kernel(k: int, chunk: int = 64, margin: float = 1e-9):
 
 def cosine_top_k(queries: DataFrame, index: DataFrame, k: int = 5, dim: int = 64,
                  query_key: str = "request_id",
-                 query_block_rows: int = 4096, item_block_rows: int = 100_000) -> DataFrame:
+                 query_block_rows: int = 32_768, item_block_rows: int = 100_000) -> DataFrame:
     """For every usable query vector, the k most cosine-similar usable records, with meta.
 
-    Identical query vectors are scored once. Ties go to the smaller listing id.
+    Identical query vectors are scored once. Ties go to the smaller listing id. A query
+    block (32,768 vectors of 64 values is about 17 MB) is scored in chunks, so large
+    blocks cost little memory while keeping the number of collection copies low.
     """
     usable_q = queries.where(usable_vector("embedding", dim)).select(query_key, "embedding")
     keyed = usable_q.withColumn("qkey", F.sha2(F.to_json("embedding"), 256))
