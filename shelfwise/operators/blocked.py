@@ -41,17 +41,78 @@ def block_count(rows: int, rows_per_block: int) -> int:
     return max(1, math.ceil(rows / max(1, rows_per_block)))
 
 
+def _merge_best(parts: list[pd.DataFrame], key: str, order: Sequence[tuple[str, bool]], k: int) -> pd.DataFrame:
+    both = pd.concat(parts, ignore_index=True)
+    if both.empty:
+        return both
+    cols = [key] + [c for c, _ in order]
+    asc = [True] + [a for _, a in order]
+    return both.sort_values(cols, ascending=asc, kind="mergesort").groupby(key, sort=False).head(k)
+
+
+def scanned_candidates(queries: DataFrame, items: DataFrame, query_key: str, kernel: Kernel,
+                       schema: T.StructType, order: Sequence[tuple[str, bool]], k: int,
+                       chunk_rows: int = 100_000) -> DataFrame:
+    """Score broadcast queries against items where they lie: no shuffle of the items.
+
+    The caller guarantees the query set is bounded (it is collected and broadcast).
+    Each task feeds its items to the kernel in chunks of ``chunk_rows`` and keeps a
+    running top-k per query, so a task emits at most k rows per query.
+    """
+    spark = queries.sparkSession
+    bq = spark.sparkContext.broadcast(queries.toPandas())
+    out_cols = [f.name for f in schema.fields]
+    cores = spark.sparkContext.defaultParallelism
+    if items.rdd.getNumPartitions() < cores:
+        # Few input splits (small or few files): spread the items over the cores, since
+        # scoring costs far more than moving them once.
+        items = items.repartition(cores)
+
+    def scan(batches):
+        q = bq.value
+        best = empty_frame(schema)
+        pending: list[pd.DataFrame] = []
+        size = 0
+
+        def flush(best):
+            chunk = pd.concat(pending, ignore_index=True)
+            found = kernel(q, chunk)
+            return _merge_best([best, found[out_cols]], query_key, order, k) if len(found) else best
+
+        for pdf in batches:
+            pending.append(pdf)
+            size += len(pdf)
+            if size >= chunk_rows:
+                best = flush(best)
+                pending, size = [], 0
+        if pending:
+            best = flush(best)
+        if len(best):
+            yield best[out_cols]
+
+    return items.mapInPandas(scan, schema)
+
+
 def blocked_candidates(queries: DataFrame, items: DataFrame, query_key: str, item_key: str,
                        kernel: Kernel, schema: T.StructType,
                        query_block_rows: int = 4096, item_block_rows: int = 100_000,
-                       n_queries: int | None = None, n_items: int | None = None) -> DataFrame:
+                       n_queries: int | None = None, n_items: int | None = None,
+                       order: Sequence[tuple[str, bool]] | None = None, k: int | None = None,
+                       broadcast_rows: int = 0) -> DataFrame:
     """Run ``kernel(query_rows, item_rows)`` on every (query block, item block) cell.
 
     The kernel returns at most k candidate rows per query of its cell, in ``schema``.
     Block counts come from row counts; callers may pass upper bounds (for example the
     stored table's row count, which Parquet answers from file metadata) to avoid an
     extra pass. The cells themselves run as one cogrouped pandas job.
+
+    When ``broadcast_rows`` is set and the (distinct) queries, counted exactly, are no
+    more than that, the queries are broadcast instead and the items are scanned in
+    place (``scanned_candidates``); ``order`` and ``k`` then describe the ranking.
     """
+    if broadcast_rows and order is not None and k is not None:
+        if queries.count() <= broadcast_rows:
+            return scanned_candidates(queries, items, query_key, kernel, schema, order, k)
     n_q = queries.count() if n_queries is None else n_queries
     n_i = items.count() if n_items is None else n_items
     qb, ib = block_count(n_q, query_block_rows), block_count(n_i, item_block_rows)

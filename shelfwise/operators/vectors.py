@@ -175,12 +175,15 @@ def cosine_kernel(k: int, chunk: int = 64, margin: float = 1e-9):
 
 def cosine_top_k(queries: DataFrame, index: DataFrame, k: int = 5, dim: int = 64,
                  query_key: str = "request_id",
-                 query_block_rows: int = 32_768, item_block_rows: int = 100_000) -> DataFrame:
+                 query_block_rows: int = 32_768, item_block_rows: int = 100_000,
+                 broadcast_rows: int = 32_768) -> DataFrame:
     """For every usable query vector, the k most cosine-similar usable records, with meta.
 
     Identical query vectors are scored once. Ties go to the smaller listing id. A query
     block (32,768 vectors of 64 values is about 17 MB) is scored in chunks, so large
-    blocks cost little memory while keeping the number of collection copies low.
+    blocks cost little memory while keeping the number of collection copies low. Up to
+    ``broadcast_rows`` distinct query vectors (counted first) are broadcast and the
+    collection is scanned where it lies; more queries use the block join.
     """
     usable_q = queries.where(usable_vector("embedding", dim)).select(query_key, "embedding")
     keyed = usable_q.withColumn("qkey", F.sha2(F.to_json("embedding"), 256))
@@ -190,7 +193,9 @@ def cosine_top_k(queries: DataFrame, index: DataFrame, k: int = 5, dim: int = 64
     # Stored row counts bound the usable ones and come from Parquet metadata.
     cands = blocked_candidates(distinct_q, records, "qkey", "id", cosine_kernel(k),
                                _cosine_schema(), query_block_rows, item_block_rows,
-                               n_queries=queries.count(), n_items=index.count())
+                               n_queries=queries.count(), n_items=index.count(),
+                               order=[("similarity", False), ("listing_id", True)], k=k,
+                               broadcast_rows=broadcast_rows)
     top = keep_top_k(cands, "qkey", [F.desc("similarity"), F.asc("listing_id")], k)
     return keyed.select(query_key, "qkey").join(top, "qkey").select(
         query_key, "position", "id", "listing_id", "similarity", *META_FIELDS)

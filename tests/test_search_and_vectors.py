@@ -1,6 +1,7 @@
 """Condition search (single and batched), cosine search against NumPy, collection upkeep."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import retrieval as R
@@ -37,7 +38,8 @@ CONDITION_SETS = [
 ]
 
 
-def test_batched_condition_search_equals_single(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_batched_condition_search_equals_single(spark, broadcast_rows):
     cat = small_catalog(spark)
     rows = [(i, c.min_price, c.max_price, c.min_sale_index, c.max_sale_index, c.sort_by,
              c.sort_order, c.keywords) for i, c in enumerate(CONDITION_SETS)]
@@ -45,7 +47,8 @@ def test_batched_condition_search_equals_single(spark):
     conds = spark.createDataFrame(
         rows, "request_id long, min_price long, max_price long, min_sale_index long, "
               "max_sale_index long, sort_by string, sort_order string, keywords string")
-    batched = R.batch_condition_search(cat, conds, 5, query_block_rows=3, item_block_rows=7)
+    batched = R.batch_condition_search(cat, conds, 5, query_block_rows=3, item_block_rows=7,
+                                       broadcast_rows=broadcast_rows)
     got = {}
     for r in batched.collect():
         got.setdefault(r.request_id, []).append((r.position, r.listing_id))
@@ -73,7 +76,8 @@ def _vec(rng, d=8):
     return [float(x) for x in rng.normal(size=d)]
 
 
-def test_cosine_top_k_matches_numpy(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_cosine_top_k_matches_numpy(spark, broadcast_rows):
     rng = np.random.default_rng(7)
     d = 8
     recs = [(f"book_{i}", i, _vec(rng, d)) for i in range(60)]
@@ -88,7 +92,8 @@ def test_cosine_top_k_matches_numpy(spark):
         "indexed_at timestamp")
     queries = [(q, _vec(rng, d)) for q in range(12)] + [(12, None), (13, [0.0] * d), (14, recs[5][2])]
     qdf = spark.createDataFrame(queries, "request_id long, embedding array<float>")
-    got = V.cosine_top_k(qdf, index, 5, d, query_block_rows=4, item_block_rows=9).collect()
+    got = V.cosine_top_k(qdf, index, 5, d, query_block_rows=4, item_block_rows=9,
+                         broadcast_rows=broadcast_rows).collect()
     by_q = {}
     for r in got:
         by_q.setdefault(r.request_id, []).append((r.position, r.listing_id, r.similarity))
