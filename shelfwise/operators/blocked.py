@@ -50,17 +50,17 @@ def _merge_best(parts: list[pd.DataFrame], key: str, order: Sequence[tuple[str,
     return both.sort_values(cols, ascending=asc, kind="mergesort").groupby(key, sort=False).head(k)
 
 
-def scanned_candidates(queries: DataFrame, items: DataFrame, query_key: str, kernel: Kernel,
+def scanned_candidates(queries: pd.DataFrame, items: DataFrame, query_key: str, kernel: Kernel,
                        schema: T.StructType, order: Sequence[tuple[str, bool]], k: int,
                        chunk_rows: int = 100_000) -> DataFrame:
     """Score broadcast queries against items where they lie: no shuffle of the items.
 
-    The caller guarantees the query set is bounded (it is collected and broadcast).
-    Each task feeds its items to the kernel in chunks of ``chunk_rows`` and keeps a
-    running top-k per query, so a task emits at most k rows per query.
+    ``queries`` is the already collected, size-checked query set. Each task feeds its
+    items to the kernel in chunks of ``chunk_rows`` and keeps a running top-k per query,
+    so a task emits at most k rows per query.
     """
-    spark = queries.sparkSession
-    bq = spark.sparkContext.broadcast(queries.toPandas())
+    spark = items.sparkSession
+    bq = spark.sparkContext.broadcast(queries)
     out_cols = [f.name for f in schema.fields]
     cores = spark.sparkContext.defaultParallelism
     if items.rdd.getNumPartitions() < cores:
@@ -106,13 +106,15 @@ def blocked_candidates(queries: DataFrame, items: DataFrame, query_key: str, ite
     stored table's row count, which Parquet answers from file metadata) to avoid an
     extra pass. The cells themselves run as one cogrouped pandas job.
 
-    When ``broadcast_rows`` is set and the (distinct) queries, counted exactly, are no
-    more than that, the queries are broadcast instead and the items are scanned in
-    place (``scanned_candidates``); ``order`` and ``k`` then describe the ranking.
+    When ``broadcast_rows`` is set and the (distinct) queries are no more than that, the
+    queries are broadcast instead and the items are scanned in place
+    (``scanned_candidates``); ``order`` and ``k`` then describe the ranking. The check
+    collects at most ``broadcast_rows + 1`` rows, so the driver never holds more.
     """
     if broadcast_rows and order is not None and k is not None:
-        if queries.count() <= broadcast_rows:
-            return scanned_candidates(queries, items, query_key, kernel, schema, order, k)
+        head = queries.limit(broadcast_rows + 1).toPandas()
+        if len(head) <= broadcast_rows:
+            return scanned_candidates(head, items, query_key, kernel, schema, order, k)
     n_q = queries.count() if n_queries is None else n_queries
     n_i = items.count() if n_items is None else n_items
     qb, ib = block_count(n_q, query_block_rows), block_count(n_i, item_block_rows)

@@ -182,8 +182,9 @@ def cosine_top_k(queries: DataFrame, index: DataFrame, k: int = 5, dim: int = 64
     Identical query vectors are scored once. Ties go to the smaller listing id. A query
     block (32,768 vectors of 64 values is about 17 MB) is scored in chunks, so large
     blocks cost little memory while keeping the number of collection copies low. Up to
-    ``broadcast_rows`` distinct query vectors (counted first) are broadcast and the
-    collection is scanned where it lies; more queries use the block join.
+    ``broadcast_rows`` distinct query vectors (checked by a bounded collect) are
+    broadcast and the collection is scanned where it lies; more queries use the block
+    join.
     """
     usable_q = queries.where(usable_vector("embedding", dim)).select(query_key, "embedding")
     keyed = usable_q.withColumn("qkey", F.sha2(F.to_json("embedding"), 256))
