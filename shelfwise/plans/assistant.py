@@ -24,26 +24,32 @@ def _hybrid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decode_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed conditions decoded from every stored model reply."""
     return R.decode_conditions(_requests(spark, base_dir))
 
 
 def route_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Condition or vector route of every request."""
     return R.route_requests(R.decode_conditions(_requests(spark, base_dir))).select("request_id", "route")
 
 
 def describe_filters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applied-filter summary of every condition-route request."""
     return R.describe_filters(R.route_requests(R.decode_conditions(_requests(spark, base_dir))))
 
 
 def strip_stopwords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Questions without filler words, as encoded for vector search."""
     return R.strip_stopwords(_requests(spark, base_dir))
 
 
 def fallback_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword-only fallback conditions of every request."""
     return R.fallback_conditions(_requests(spark, base_dir))
 
 
 def batch_condition_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Condition-search hits of every condition-route request."""
     routed = R.route_requests(R.decode_conditions(_requests(spark, base_dir)))
     conds = routed.where(F.col("route") == "numeric").select("request_id", *R.CONDITION_FIELDS)
     return R.batch_condition_search(catalog(spark, base_dir), conds, 5).select(
@@ -51,30 +57,36 @@ def batch_condition_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cosine_top_k(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five most similar collection records for every request vector."""
     return V.cosine_top_k(read_table(spark, base_dir, "request_vectors"),
                           read_table(spark, base_dir, "vector_index"), 5, 64)
 
 
 def similarity_floor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cosine hits at or above similarity 0.20."""
     return V.similarity_floor(cosine_top_k(spark, base_dir), 0.20).select(
         "request_id", "position", "listing_id", "similarity")
 
 
 def hybrid_retrieve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ranked hits of every request from its route or the fallback."""
     return _hybrid(spark, base_dir).select(
         "request_id", "route", "position", "listing_id", "title", "sale_price", "sale_index",
         "similarity")
 
 
 def build_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Markdown book list of every request with hits."""
     return R.build_context(_hybrid(spark, base_dir))
 
 
 def build_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Condition-extraction prompt and answer messages of every request."""
     return R.build_prompts(_requests(spark, base_dir), R.build_context(_hybrid(spark, base_dir)))
 
 
 def format_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Display strings of every hit."""
     return R.format_results(_hybrid(spark, base_dir))
 
 
@@ -158,11 +170,13 @@ def _index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attach_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue rows paired with their stored vectors."""
     return V.attach_vectors(catalog(spark, base_dir), read_table(spark, base_dir, "book_vectors")).select(
         "listing_id", "title", "embedding", "dim")
 
 
 def index_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Collection records of catalogue rows with usable vectors."""
     return V.index_records(catalog(spark, base_dir), read_table(spark, base_dir, "book_vectors"), 64)
 
 
@@ -175,6 +189,7 @@ def upsert_index(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 
 def index_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild, keep or load decision for the stored collection."""
     return V.index_status(_index(spark, base_dir), catalog(spark, base_dir))
 
 
@@ -213,6 +228,7 @@ def embed_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_cosine_top_k(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate five nearest records for every request vector."""
     return V.approx_cosine_top_k(read_table(spark, base_dir, "request_vectors"),
                                  read_table(spark, base_dir, "vector_index"), 5, 64)
 

@@ -24,32 +24,38 @@ from shelfwise.sources.tables import read_table
 
 
 def clean_int(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale price text next to its whole-number reading."""
     return listings(spark, base_dir).select(
         "listing_id", F.col("sale_price").alias("value_text"), C.clean_int("sale_price").alias("value"))
 
 
 def clean_float(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating text next to its first decimal number."""
     return listings(spark, base_dir).select(
         "listing_id", F.col("rating").alias("value_text"), C.clean_float("rating").alias("value"))
 
 
 def clean_author(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credit lines with the trailing role words removed."""
     return listings(spark, base_dir).select(
         "listing_id", F.col("author").alias("author_raw"), C.clean_author("author").alias("author"))
 
 
 def coerce_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales-index text next to its truncated number."""
     return listings(spark, base_dir).select(
         "listing_id", F.col("sale_index").alias("value_text"),
         C.coerce_numeric("sale_index").alias("value"))
 
 
 def product_link(spark: SparkSession, base_dir: str, prefix: str = DEFAULT_LINK_PREFIX) -> DataFrame:
+    """Product page link of every listing."""
     return listings(spark, base_dir).select(
         "listing_id", "goods_no", C.product_link("goods_no", prefix).alias("link"))
 
 
 def discount_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned prices with the exact discount percentage and whole discount."""
     cleaned = listings(spark, base_dir).select(
         "listing_id", C.clean_int("list_price").alias("list_price"),
         C.clean_int("sale_price").alias("sale_price"))
@@ -60,12 +66,14 @@ def discount_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publication_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publication year, month and year-month of every listing."""
     return listings(spark, base_dir).select(
         "listing_id", "pub_date", C.pub_year("pub_date").alias("pub_year"),
         C.pub_month("pub_date").alias("pub_month"), C.pub_ym("pub_date").alias("pub_ym"))
 
 
 def normalize_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NFKC lower-case search keys of title, author and subtitle."""
     return listings(spark, base_dir).select(
         "listing_id", norm("title").alias("title_norm"), norm("author").alias("author_norm"),
         norm("subtitle").alias("subtitle_norm"))
@@ -83,14 +91,17 @@ def _parsed_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid items of every stored list page, cleaned."""
     return X.extract_items(_parsed_pages(spark, base_dir))
 
 
 def detect_page_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page total of every crawl from its first page."""
     return X.page_totals(_parsed_pages(spark, base_dir))
 
 
 def select_crawl_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages each crawl keeps under the stop rules, with their item counts."""
     return X.select_pages(_parsed_pages(spark, base_dir))
 
 

@@ -17,30 +17,37 @@ from shelfwise.sources.tables import read_table
 
 
 def overview_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline figures: rows, mean sale price, mean whole discount, distinct publishers."""
     return A.overview_metrics(catalog(spark, base_dir))
 
 
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, distinct publishers, price extremes and first and last publication text."""
     return A.dataset_summary(catalog(spark, base_dir))
 
 
 def filter_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Default search-filter limits: top price, year range and largest rank."""
     return A.filter_bounds(catalog(spark, base_dir))
 
 
 def distinct_publishers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct publisher, numbered in code-point order."""
     return A.distinct_publishers(catalog(spark, base_dir))
 
 
 def top_publishers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 15 publishers with the most rows."""
     return A.top_publishers(catalog(spark, base_dir), 15)
 
 
 def top_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 most frequent whole author credit lines."""
     return A.top_authors(catalog(spark, base_dir), 20)
 
 
 def publisher_avg_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean sale price of the 15 largest publishers, numbered from the cheapest."""
     return A.publisher_avg_price(catalog(spark, base_dir), 15)
 
 
@@ -51,40 +58,49 @@ def top100_publisher_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publication_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per publication year-month."""
     return A.publication_trend(catalog(spark, base_dir))
 
 
 def price_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale and list price histograms on shared bins (at most 40)."""
     return A.price_histogram(catalog(spark, base_dir), 40)
 
 
 def discount_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole-discount histogram (at most 20 bins)."""
     return A.discount_histogram(catalog(spark, base_dir), 20)
 
 
 def discount_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titled rows and mean price in the six discount bands."""
     return A.discount_bands(catalog(spark, base_dir))
 
 
 def price_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box-plot figures of sale price for the 10 largest publishers."""
     return A.price_box_stats(catalog(spark, base_dir), 10)
 
 
 def rows_of_top_publishers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue rows of the 15 largest publishers."""
     return A.rows_of_top_publishers(catalog(spark, base_dir), 15).select(
         "listing_id", "publisher", "sale_price")
 
 
 def approx_price_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-based price quartiles of the 10 largest publishers."""
     return A.approx_price_quartiles(catalog(spark, base_dir), 10)
 
 
 def approx_distinct_publishers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and estimated distinct publishers per shelf."""
     return A.approx_distinct_publishers(catalog(spark, base_dir),
                                         read_table(spark, base_dir, "crawl_runs"))
 
 
 def shelf_crawl_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings, crawls and mean price per shelf and UTC crawl day."""
     return A.shelf_crawl_summary(catalog(spark, base_dir),
                                  read_table(spark, base_dir, "crawl_runs"),
                                  read_table(spark, base_dir, "shelf_categories"))
