@@ -2,15 +2,38 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import quality_classifier, quality_forest
+from shelfwise.llm import bpe_automaton, quality_classifier, quality_forest, sharding
 from shelfwise.llm.storage import documents, stored
 from shelfwise.llm.text_stats import text_statistics
 from shelfwise.sources.tables import read_table
 
 GOOD_SCORE = 0.7
+SHARDS = 40
+
+
+def vocabulary_path(folder: str | None = None) -> str:
+    """The word-end vocabulary in ``folder``, by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's shard and place, for shards of nearly equal bytes."""
+    rows = stored(sharding.sized(documents(spark, base_dir)), "sized_rows")
+    usage = stored(sharding.slot_usage(rows), "slot_usage")
+    slot_map = stored(sharding.rebalance(sharding.first_map(spark, SHARDS), usage, SHARDS), "slot_map")
+    return sharding.assign(rows, slot_map, usage).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), F.col("vslot").alias("virtual_slot"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token count of each document, with digests of its ids and of the decoded text."""
+    return bpe_automaton.digest_documents(documents(spark, base_dir), vocabulary_path())
 
 
 def _held_out() -> Column:
