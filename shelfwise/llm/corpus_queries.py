@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe_automaton, quality_classifier, quality_forest, sharding
+from shelfwise.llm import (
+    bpe_automaton, decontamination, jaccard_join, licence_scan, pii_tagger,
+    quality_classifier, quality_forest, sharding, warc_bundles,
+)
 from shelfwise.llm.storage import documents, stored
 from shelfwise.llm.text_stats import text_statistics
 from shelfwise.sources.tables import read_table
@@ -41,11 +44,14 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
+def training_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "labels").where(~_held_out())
+
+
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability that each document is of good quality, and whether it reaches 0.7."""
     stats = stored(text_statistics(documents(spark, base_dir)).select("doc_id", "shape"), "text_stats")
-    labels = read_table(spark, base_dir, "labels").where(~_held_out())
-    model = quality_classifier.fit_quality(stats, labels)
+    model = quality_classifier.fit_quality(stats, training_labels(spark, base_dir))
     return (stats.withColumn("score", quality_classifier.score_statistics(model)("shape"))
             .select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
                     (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")))
@@ -58,3 +64,31 @@ def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality_forest.judge(stats, forest).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "anomaly")
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that repeat benchmark items, with the item and the words in common."""
+    return decontamination.find_leaks(documents(spark, base_dir), read_table(spark, base_dir, "benchmark"))
+
+
+def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices in documents, by paragraph and licence family."""
+    return licence_scan.find_licences(documents(spark, base_dir))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The component of near copies that each document belongs to."""
+    return jaccard_join.near_duplicates(documents(spark, base_dir))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive every page in WARC bundles and list the records read back from them."""
+    pages = read_table(spark, base_dir, "pages")
+    index = warc_bundles.write_bundles(pages, warc_bundles.archive_folder(pages))
+    return warc_bundles.read_records(index, payloads=False).drop("payload")
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    docs = documents(spark, base_dir)
+    return pii_tagger.find_personal_data(docs, pii_tagger.fit_tagger(docs))
