@@ -21,7 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import components
@@ -30,8 +31,10 @@ from shelfwise.llm.text_arrays import Block, blocks, mix, windows
 
 WORDS = 5
 PERCENT = 75  # least similarity of a link
-BLOCK_SETS = 2000
-CELL_SETS = 400
+BLOCK_SETS = 1500
+CELL_SETS = 500
+PIVOTS = 8
+RARE_SETS = 48
 
 #: Share of a set's shingles, beyond those a partner may lack, that are compared first.
 LEAD = 0.15
@@ -126,65 +129,119 @@ def _shared_leads(docs: DataFrame, widespread: np.ndarray) -> DataFrame:
     by = Window.partitionBy("shingle")
     shared = stored(rows.withColumn("other", F.min("print").over(by) != F.max("print").over(by))
                     .where("other").drop("other").distinct(), "shared_leads")
-    # A partner may be a quarter smaller and then share that much less.
-    least = F.greatest(F.floor(F.ceil(F.col("size") * PERCENT / 100) * LEAD), F.lit(1))
-    enough = shared.groupBy("print", "size").count().where(F.col("count") >= least).select("print")
+    enough = shared.groupBy("print", "size").count().where(F.col("count") >= _least_shared()).select("print")
     return shared.join(enough, "print", "left_semi")
 
 
+def _least_shared() -> Column:
+    """Leading shingles a linked set shares at least; a partner may be a quarter smaller."""
+    return F.greatest(F.floor(F.ceil(F.col("size") * PERCENT / 100) * LEAD), F.lit(1))
+
+
+def _paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of sets among the few that hold a shingle, added up over the shingles of a batch."""
+    for batch in batches:
+        held = batch.column(0)
+        place = np.repeat(np.arange(len(held)), pc.list_value_length(held).to_numpy())
+        prints, sizes, needs = (x.to_numpy() for x in held.flatten().flatten())
+        found = []
+        for step in range(1, RARE_SETS):
+            at = np.flatnonzero(place[step:] == place[:-step])
+            if not len(at):
+                break
+            near = 100 * np.minimum(sizes[at], sizes[at + step]) >= PERCENT * np.maximum(sizes[at], sizes[at + step])
+            found.append(np.stack([at[near], at[near] + step]))
+        one, two = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+        a, b = np.minimum(prints[one], prints[two]), np.maximum(prints[one], prints[two])
+        keys = mix(a.view(np.uint64)) + b.view(np.uint64)
+        _, first, count = np.unique(keys, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(a[first]), pa.array(b[first]), pa.array(np.maximum(needs[one], needs[two])[first]), pa.array(count)],
+            names=["a", "b", "need", "n"])
+
+
 def _regions(shared: DataFrame) -> DataFrame:
-    first = shared.groupBy("shingle").agg(F.min("print").alias("b"))
-    return components(shared.join(first, "shingle").select(F.col("print").alias("a"), "b"))
+    """Sets that may be linked, directly or through others.
+
+    Where few sets hold a shingle, pairs are counted, and those that share too few are
+    dropped. Sets that hold a frequent one are tied to the first of them; such shingles
+    count in favour of every pair.
+    """
+    held_by = shared.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("print").alias("first"))
+    rows = stored(shared.join(held_by.where("sets > 1"), "shingle"), "held_shingles")
+    often = rows.where(F.col("sets") > RARE_SETS)
+    ties = often.select(F.col("print").alias("a"), F.col("first").alias("b"))
+    favour = often.groupBy("print").agg(F.count("*").alias("favour"))
+    rare = (rows.where(F.col("sets") <= RARE_SETS).join(favour, "print", "left")
+            .withColumn("need", F.greatest(_least_shared() - F.coalesce("favour", F.lit(0)), F.lit(1)).cast("long")))
+    pairs = (rare.groupBy("shingle").agg(F.collect_list(F.struct("print", "size", "need")).alias("held")).select("held")
+             .mapInArrow(_paired, "a long, b long, need long, n long")
+             .groupBy("a", "b").agg(F.sum("n").alias("n"), F.max("need").alias("need")).where("n >= need"))
+    return components(ties.unionByName(pairs.select("a", "b")))
 
 
 # Joining sets inside a task ---------------------------------------------------------
 
 
-def _intersections(sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles each two of the sets share."""
-    m = len(sets)
-    values = np.concatenate(sets)
-    owner = np.repeat(np.arange(m), [len(s) for s in sets])
+def _intersections(values: np.ndarray, owner: np.ndarray, m: int) -> np.ndarray:
+    """How many shingles each two of ``m`` sets share.
+
+    Pairs are counted shingle by shingle where few sets hold it; what many hold is
+    counted for all pairs at once by a matrix product.
+    """
     order = np.argsort(values, kind="stable")
     values, owner = values[order], owner[order]
     column = np.cumsum(np.append(True, values[1:] != values[:-1])) - 1
-    often = np.bincount(column)[column] > 1
-    owner = owner[often]
-    column = np.unique(column[often], return_inverse=True)[1]
-    total = np.zeros((m, m), np.float32)
-    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-        a, b = np.searchsorted(column, [begin, begin + 4096])
-        held = np.zeros((m, 4096), np.float32)
+    held_by = np.bincount(column)[column]
+    rare = (held_by > 1) & (held_by <= RARE_SETS)
+    own, place = owner[rare], column[rare]
+    codes = []
+    for step in range(1, RARE_SETS):
+        same = np.flatnonzero(place[step:] == place[:-step])
+        if not len(same):
+            break
+        codes.append(own[same] * m + own[same + step])  # owners rise within a shingle
+    total = np.zeros(m * m, np.float32)
+    for part in codes:
+        at, count = np.unique(part, return_counts=True)
+        total[at] += count
+    total = total.reshape(m, m)
+    owner = owner[held_by > RARE_SETS]
+    column = np.unique(column[held_by > RARE_SETS], return_inverse=True)[1]
+    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        a, b = np.searchsorted(column, [begin, begin + 2048])
+        held = np.zeros((m, 2048), np.float32)
         held[owner[a:b], column[a:b] - begin] = 1
         total += held @ held.T
     return total
 
 
-def _distances(sets: list[np.ndarray], pivot: np.ndarray) -> np.ndarray:
-    sizes = np.array([len(s) for s in sets])
-    at = np.minimum(np.searchsorted(pivot, np.concatenate(sets)), len(pivot) - 1)
-    hits = pivot[at] == np.concatenate(sets)
-    common = np.add.reduceat(hits, np.cumsum(sizes) - sizes)
-    return 1 - common / (sizes + len(pivot) - common)
-
-
-def close_pairs(sets: list[np.ndarray], seed: int = 0) -> set[tuple[int, int]]:
-    """All pairs i < j of non-empty sets at least ``PERCENT`` percent similar."""
+def close_pairs(sets: list[np.ndarray], seed: int = 0) -> Iterator[tuple[int, int]]:
+    """All pairs i < j of non-empty sets at least ``PERCENT`` percent similar; some may repeat."""
     m = len(sets)
     sizes = np.array([len(s) for s in sets])
+    values, owner = np.concatenate(sets), np.repeat(np.arange(m), sizes)
     if m > CELL_SETS:
         radius = 1 - PERCENT / 100 + 1e-9
-        picked = np.random.default_rng(seed).choice(m, 16, replace=False)
-        far = np.column_stack([_distances(sets, sets[p]) for p in picked])
+        far = np.empty((m, PIVOTS))
+        for k, at in enumerate(np.random.default_rng(seed).choice(m, PIVOTS, replace=False)):
+            common = np.bincount(owner[np.isin(values, sets[at])], minlength=m)
+            far[:, k] = 1 - common / (sizes + sizes[at] - common)
         nearest = far.min(axis=1)
         # A partner's cell lies at most twice the radius further away than one's own.
-        cells = [np.flatnonzero(far[:, k] <= nearest + 2 * radius) for k in range(far.shape[1])]
-        cells = [c for k, c in enumerate(cells) if (far[c, k] == nearest[c]).any()]
-        if sum(len(c) ** 2 for c in cells) < 0.7 * m * m:
-            return {(int(c[i]), int(c[j])) for c in cells for i, j in close_pairs([sets[k] for k in c], seed + 1)}
-    common = _intersections(sets)
-    union = sizes[:, None] + sizes[None, :] - common
-    return set(zip(*(x.tolist() for x in np.nonzero(np.triu(100 * common >= PERCENT * union, 1)))))
+        cells = [np.flatnonzero(far[:, k] <= nearest + 2 * radius) for k in range(PIVOTS)]
+        if sum(len(c) ** 2 for c in cells) < 0.5 * m * m:
+            for cell in cells:
+                if len(cell) > 1:
+                    yield from ((int(cell[i]), int(cell[j])) for i, j in close_pairs([sets[k] for k in cell], seed + 1))
+            return
+    common = _intersections(values, owner, m)
+    for begin in range(0, m, 256):
+        part = common[begin:begin + 256]
+        union = sizes[begin:begin + 256, None] + sizes[None, :] - part
+        rows, cols = np.nonzero(100 * part >= PERCENT * union)
+        later = cols > rows + begin
+        yield from zip((rows[later] + begin).tolist(), cols[later].tolist())
 
 
 def _join_region(table: pa.Table) -> pa.Table:
