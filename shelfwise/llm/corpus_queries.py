@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import (
     bpe_automaton, decontamination, jaccard_join, licence_scan, pii_tagger,
-    quality_classifier, quality_forest, sharding, warc_bundles,
+    quality_classifier, quality_forest, sharding, suffix_dedup, warc_bundles,
 )
 from shelfwise.llm.storage import documents, stored
 from shelfwise.llm.text_stats import text_statistics
@@ -92,3 +92,8 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each document holds e-mail and IP addresses, card and phone numbers."""
     docs = documents(spark, base_dir)
     return pii_tagger.find_personal_data(docs, pii_tagger.fit_tagger(docs))
+
+
+def deduplicated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document is left without passages that occur elsewhere too."""
+    return suffix_dedup.remove_repeats(documents(spark, base_dir)).drop("kept")
