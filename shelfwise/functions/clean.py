@@ -61,7 +61,7 @@ def coerce_numeric(c: ColumnOrName) -> Column:
 def product_link(goods_no: ColumnOrName, prefix: str) -> Column:
     """Prefix plus the product number as a whole decimal number; '' when it is not one."""
     g = _col(goods_no)
-    number = F.when(g.rlike(r"^[+-]?[0-9]+$"), g.try_cast("long"))
+    number = F.when(g.rlike(r"^[+-]?[0-9]+\z"), g.try_cast("long"))
     return F.coalesce(F.concat(F.lit(prefix), number.cast("string")), F.lit(""))
 
 
@@ -78,9 +78,13 @@ def discount_tenths(list_price: ColumnOrName, sale_price: ColumnOrName) -> Colum
     # Both operands are non-negative, so truncating division is the floor.
     magnitude = F.call_function("div", num, den)
     exact = F.when(d < 0, -magnitude).otherwise(magnitude)
-    # Only prices near the long range overflow the exact form; round in doubles there.
-    approx = F.round(F.lit(1000.0) * d.cast("double") / lp.cast("double")).cast("long")
-    return F.when(lp > 0, F.coalesce(exact, approx)).otherwise(F.lit(0).cast("long"))
+    # Prices near the long range overflow that form; decimals hold it.
+    wide_lp = lp.cast("decimal(20,0)")
+    wide_d = wide_lp - sp.cast("decimal(20,0)")
+    wide_num, wide_den = F.abs(wide_d) * 2000 + wide_lp, wide_lp * 2
+    whole = ((wide_num - wide_num % wide_den) / F.when(wide_den > 0, wide_den)).try_cast("long")
+    wide = F.when(wide_d < 0, -whole).otherwise(whole)
+    return F.when(lp > 0, F.coalesce(exact, wide)).otherwise(F.lit(0).cast("long"))
 
 
 def discount_pct(tenths: ColumnOrName) -> Column:
@@ -91,7 +95,7 @@ def discount_pct(tenths: ColumnOrName) -> Column:
 def discount_int(tenths: ColumnOrName) -> Column:
     """Whole-number discount: the one-decimal percentage truncated toward zero."""
     t = _col(tenths)
-    return F.call_function("div", t, F.lit(10).cast("long")).cast("int")
+    return F.call_function("div", t, F.lit(10).cast("long")).try_cast("int")
 
 
 _YM = rf"([0-9]{{4}})년(?U){_WS}*([0-9]{{1,2}})월"

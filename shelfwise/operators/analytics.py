@@ -309,7 +309,7 @@ def shelf_crawl_summary(catalog: DataFrame, crawl_runs: DataFrame, shelves: Data
 def bestseller_movement(catalog: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """Rank and price change of every product against the shelf's previous crawl.
 
-    Crawls of a shelf are numbered by start time; a product listed twice in one crawl
+    Crawls of a shelf that have listings are numbered by start time; a product listed twice in one crawl
     counts by its first row (smallest listing id). Each crawl's products are joined to
     the previous crawl's on (shelf, product, crawl number - 1), an equi-join that
     spreads a product present in every crawl over all crawl numbers instead of one
@@ -320,7 +320,8 @@ def bestseller_movement(catalog: DataFrame, crawl_runs: DataFrame) -> DataFrame:
               .agg(F.min_by(F.struct("rank", "sale_price"), F.col("listing_id")).alias("_f"))
               .select("crawl_id", "goods_no", F.col("_f.rank").alias("rank"),
                       F.col("_f.sale_price").alias("sale_price")))
-    crawls = number_rows(crawl_runs.select("crawl_id", "category_id", "started_at"),
+    listed = crawl_runs.join(firsts.select("crawl_id").distinct(), "crawl_id", "left_semi")
+    crawls = number_rows(listed.select("crawl_id", "category_id", "started_at"),
                          ["started_at", "crawl_id"], ["category_id"], name="crawl_no")
     current = firsts.join(crawls.select("crawl_id", "category_id", "crawl_no"), "crawl_id")
     previous = current.select(

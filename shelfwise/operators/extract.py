@@ -128,6 +128,15 @@ class TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a marked section the parser cannot read, so that the page's items survive."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else len(self.rawdata)
+
+
 def _first(nodes: list[Node], anc: tuple[str, set[str]] | None, sel: tuple[str, set[str]]) -> Node | None:
     for n in nodes:
         if n.matches(sel) and (anc is None or n.has_ancestor(anc)):
@@ -314,7 +323,6 @@ def crawl_health(pages: DataFrame, parsed: DataFrame, crawl_runs: DataFrame) ->
     the crawler's rules as in ``select_pages``.
     """
     per_page = pages.groupBy("crawl_id", "page_no").agg(
-        F.count(F.lit(1)).alias("_rows"),
         F.count_distinct("fetched_at").alias("_times"),
         F.max(F.col("html").isNotNull()).alias("_has_html"),
         F.max("fetched_at").alias("_last"))
@@ -322,7 +330,7 @@ def crawl_health(pages: DataFrame, parsed: DataFrame, crawl_runs: DataFrame) ->
                              F.col("_last").alias("_prev_last"))
     paged = per_page.join(before, ["crawl_id", "page_no"], "left")
     fetches = paged.groupBy("crawl_id").agg(
-        F.sum("_rows").alias("n_fetches"),
+        F.sum("_times").alias("n_fetches"),
         F.count(F.lit(1)).alias("n_pages"),
         F.count_if(~F.col("_has_html")).alias("n_failed_pages"),
         F.count_if(F.col("_times") > 1).alias("n_refetched_pages"),

@@ -142,19 +142,22 @@ def request_session_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeated_question_cache(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Answer each distinct (question, reply, vector) once and share hits with its repeats.
+    """Answer each distinct pair of question and model reply once and share the hits.
 
-    The representative of a group of identical requests is its smallest request id;
-    every request gets the representative's hits. Returns per request the
+    The representative of a group of equal requests is its smallest request id, searched
+    with the first usable vector of the group; every request gets the representative's hits. Returns per request the
     representative, route, hit count and hit ids.
     """
     requests = _requests(spark, base_dir)
     vectors = read_table(spark, base_dir, "request_vectors")
     keyed = (requests.join(vectors, "request_id", "left")
-             .withColumn("_k", F.sha2(F.to_json(F.struct(
-                 "question", "model_reply", F.col("embedding").alias("embedding"))), 256)))
-    rep = keyed.groupBy("_k").agg(F.min("request_id").alias("rep_id"))
-    reps = keyed.join(rep, "_k").where(F.col("request_id") == F.col("rep_id"))
+             .withColumn("_k", F.sha2(F.to_json(F.struct("question", "model_reply")), 256)))
+    usable = F.exists("embedding", lambda x: x != 0)
+    rep = keyed.groupBy("_k").agg(
+        F.min("request_id").alias("rep_id"),
+        F.min_by("embedding", F.when(usable, F.col("request_id"))).alias("_vector"))
+    reps = (keyed.join(rep, "_k").where(F.col("request_id") == F.col("rep_id"))
+            .withColumn("embedding", F.col("_vector")))
     hits = R.hybrid_retrieve(catalog(spark, base_dir), reps.select(requests.columns),
                              reps.where(F.col("embedding").isNotNull()).select("request_id", "embedding"),
                              read_table(spark, base_dir, "vector_index"))

@@ -329,7 +329,7 @@ f AS (SELECT crawl_id, goods_no, arg_min(rank, listing_id) AS rank, arg_min(sale
       FROM cat GROUP BY crawl_id, goods_no),
 c AS (SELECT crawl_id, category_id,
              CAST(row_number() OVER (PARTITION BY category_id ORDER BY started_at, crawl_id) AS INTEGER) AS crawl_no
-      FROM crawl_runs),
+      FROM crawl_runs WHERE crawl_id IN (SELECT crawl_id FROM f)),
 cur AS (SELECT f.*, c.category_id, c.crawl_no FROM f JOIN c USING (crawl_id))
 SELECT a.category_id, a.crawl_id, a.crawl_no, a.goods_no, a.rank, b.rank AS prev_rank,
        b.rank - a.rank AS rank_change, a.sale_price, b.sale_price AS prev_sale_price,

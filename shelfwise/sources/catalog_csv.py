@@ -18,7 +18,8 @@ from shelfwise.operators.ordering import number_rows
 from shelfwise.schema import KOREAN_HEADER, RAW_FIELDS
 
 BOM = "\ufeff"
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _source_order(df: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """Rows of every catalogue CSV below ``path`` with the 13 raw fields as text.
 
     Fields may hold quoted quotes and line breaks (multi-line parsing). Empty fields
-    read as null and quoted empty fields as ''. ``row_id`` numbers rows from 0 in file
+    read as null, quoted or not. ``row_id`` numbers rows from 0 in file
     path then line order; ``file_name`` is the file's base name.
     """
     schema = T.StructType([T.StructField(h, T.StringType()) for h in KOREAN_HEADER])
@@ -63,13 +64,12 @@ def write_listing_csv(df: DataFrame, path: str, order: Sequence[str], by: str =
     """One headed CSV output per value of ``by`` (folder ``by=<value>``), sorted by ``order``.
 
     Columns are the 13 raw fields under their Korean header names; a byte-order mark
-    starts every file when ``bom`` is set. Nulls are written as empty fields. Rows are
-    range-partitioned on (``by``, ``order``), so a small crawl is one file while a very
-    large crawl is spread over several tasks and becomes several part files whose
-    name order is the row order (each with the header, as the reader expects).
+    starts every file when ``bom`` is set. Nulls are written as empty fields. All rows of
+    a crawl meet in one task, so each crawl is exactly one file; a crawl is one bestseller
+    list of some hundred rows.
     """
     header = [(BOM + h) if (bom and i == 0) else h for i, h in enumerate(KOREAN_HEADER)]
-    out = (df.repartitionByRange(by, *order).sortWithinPartitions(by, *order)
+    out = (df.repartition(by).sortWithinPartitions(by, *order)
            .select(by, *[F.col(f).cast("string").alias(h) for f, h in zip(RAW_FIELDS, header)]))
     (out.write.partitionBy(by).options(**_CSV_OPTIONS).option("emptyValue", '""')
      .mode("errorifexists").csv(path))

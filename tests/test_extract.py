@@ -95,7 +95,7 @@ def test_crawl_health(spark):
     runs = spark.createDataFrame([("a", "S1", None, None, None, 24)], TABLES["crawl_runs"])
     got = {r.crawl_id: r for r in X.crawl_health(pages, X.parse_pages(pages), runs).collect()}
     a, c = got["a"], got["c"]
-    assert (a.category_id, a.unfinished, a.n_fetches, a.n_pages, a.n_failed_pages) == ("S1", True, 6, 4, 1)
+    assert (a.category_id, a.unfinished, a.n_fetches, a.n_pages, a.n_failed_pages) == ("S1", True, 5, 4, 1)
     # Last fetches by page: 5, 1, 9, 3 seconds; pages 2 and 4 finished before the page
     # ahead of them, so two pages are late.
     assert (a.n_refetched_pages, a.n_late_pages, a.total_pages, a.first_empty_page) == (1, 2, 5, 4)
