@@ -9,7 +9,7 @@ suffix is stored as the length it shares with the one before and the rest. The r
 range are merged by a tournament of losers that keeps how much each suffix shares with the
 last one written, so bytes known to be equal are never compared again. Suffixes that
 occur more than once mark the anchors where passages may repeat; these are compared in
-full by hashes.
+full by hashes, first many passages at once and then, where they differ, one by one.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ REACH = PASSAGE - SUFFIX + 1  # places among which a passage chooses its anchor
 _GRAM = 16
 RANGE_BYTES = 1 << 25  # text whose suffixes make up about one key range
 SAMPLE_TEXTS = 1000
+PIECES = (16, 1)  # passages compared at once where an anchor's surroundings repeat in part
+_SPANS = "key long, at long, first long, last long, core long, whole long"
 
 _U = np.uint64
 
@@ -183,22 +185,50 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 base = block.bounds[doc]
                 whole = block.range_hash(first + base, last + base + PASSAGE) + (at - first).astype(_U)
                 names = [_name(data[k:k + SUFFIX]) for k in (at + base).tolist()]
-                key = batch.column(0)[block.first + doc].as_py()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), key)), pa.array(names), pa.array(whole.view(np.int64)), pa.array(first), pa.array(last)],
-                    names=["key", "suffix", "whole", "first", "last"])
+                yield _span_batch(batch.column(0)[block.first + doc].as_py(), at, first, last, np.array(names), whole)
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash of every single passage between ``first`` and ``last``."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            block = next(blocks(batch.column(1).slice(row, 1)))
-            spans = batch.column(2)[row].as_py()
-            at = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(at), batch.column(0)[row].as_py())), pa.array(at),
-                 pa.array(block.range_hash(at, at + PASSAGE).view(np.int64))], names=["key", "first", "passage"])
+def _span_batch(key: int, at: np.ndarray, first: np.ndarray, last: np.ndarray, core: np.ndarray,
+                whole: np.ndarray) -> pa.RecordBatch:
+    columns = [np.full(len(at), key), at, first, last, core.view(np.int64), whole.view(np.int64)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "at", "first", "last", "core", "whole"])
+
+
+def _pieces(size: int):
+    """Cut spans into pieces of ``size`` passages, counted from the anchor so that copies are cut alike.
+
+    ``core`` names the bytes that all passages of a piece share, ``whole`` all its bytes.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block = next(blocks(batch.column(1).slice(row, 1)))
+                spans = batch.column(2)[row].as_py()
+                at, first, last = (np.array([s[name] for s in spans]) for name in ("at", "first", "last"))
+                low = (at - last) // size
+                count = (at - first) // size - low + 1
+                own = np.repeat(np.arange(len(at)), count)
+                near = (np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count) + low[own]) * size
+                at, far = at[own], near + size - 1
+                first, last = np.maximum(first[own], at - far), np.minimum(last[own], at - near)
+                yield _span_batch(batch.column(0)[row].as_py(), at, first, last,
+                                  block.range_hash(at - near, at - far + PASSAGE), block.range_hash(first, last + PASSAGE))
+    return cut
+
+
+def _compared(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans that repeat as a whole; and, by text, those that may repeat in part.
+
+    A span may do so if its core occurs elsewhere with other bytes around it. One span
+    stands for all equal ones.
+    """
+    groups = stored(found.groupBy("core", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct("key", "at", "first", "last")).alias("one")), "passage_groups")
+    mixed = groups.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
+    full = found.join(groups.where("n > 1").select("core", "whole"), ["core", "whole"], "left_semi").select("key", "first", "last")
+    partly = groups.join(mixed, "core", "left_semi").select("one.*").groupBy("key").agg(
+        F.collect_list(F.struct("at", "first", "last")).alias("spans"))
+    return full, partly
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,19 +260,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
     repeated = stored(_repeated_suffixes(docs), "repeated_suffixes")
-    found = stored(docs.select("key", "text").mapInArrow(_anchor_rows, "key long, suffix long, whole long, first long, last long")
-                   .join(repeated, "suffix", "left_semi"), "anchors")
-    # Around most anchors everything repeats as a whole. The others are compared passage by passage.
-    groups = found.groupBy("suffix", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("one"))
-    mixed = groups.groupBy("suffix").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
-    groups = stored(groups, "anchor_groups")
-    full = found.join(groups.where("n > 1").select("suffix", "whole"), ["suffix", "whole"], "left_semi").select("key", "first", "last")
-    single = groups.join(mixed, "suffix", "left_semi").select("one.*").groupBy("key").agg(
-        F.collect_list(F.struct("first", "last")).alias("spans"))
-    unique_texts = docs.select("key", "text").join(single, "key").dropDuplicates(["key"])
-    passages = stored(unique_texts.select("key", "text", "spans").mapInArrow(_passages, "key long, first long, passage long"), "passages")
-    twice = passages.groupBy("passage").count().where("count > 1")
-    parts = passages.join(twice, "passage", "left_semi").select("key", "first", F.col("first").alias("last"))
-    spans = full.unionByName(parts).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    found = stored(docs.select("key", "text").mapInArrow(_anchor_rows, _SPANS)
+                   .join(repeated.withColumnRenamed("suffix", "core"), "core", "left_semi"), "anchors")
+    # Around most anchors everything repeats as a whole. The others are compared piece by piece.
+    repeats, partly = _compared(found)
+    for size in PIECES:
+        texts = docs.select("key", "text").join(partly, "key").dropDuplicates(["key"])
+        full, partly = _compared(stored(texts.select("key", "text", "spans").mapInArrow(_pieces(size), _SPANS), "passages"))
+        repeats = repeats.unionByName(full)
+    spans = repeats.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     return docs.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
