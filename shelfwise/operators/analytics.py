@@ -281,7 +281,8 @@ def approx_distinct_publishers(catalog: DataFrame, crawl_runs: DataFrame, lg_k:
                  F.hll_sketch_estimate(F.hll_union_agg("sk")).alias("n_publishers_approx")))
 
 
-def _utc_date(ts: Column) -> Column:
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
     micros = F.unix_micros(ts)
     day = F.lit(86_400_000_000)
     return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
@@ -297,7 +298,7 @@ def shelf_crawl_summary(catalog: DataFrame, crawl_runs: DataFrame, shelves: Data
     runs = crawl_runs.select("crawl_id", "category_id", "started_at", "finished_at")
     joined = (per_crawl.join(runs, "crawl_id")
               .join(shelves.select("category_id", "name_ko"), "category_id"))
-    return (joined.groupBy("category_id", _utc_date(F.col("started_at")).alias("crawl_day"), "name_ko")
+    return (joined.groupBy("category_id", utc_date(F.col("started_at")).alias("crawl_day"), "name_ko")
             .agg(F.count(F.lit(1)).alias("n_crawls"),
                  F.sum("n").alias("n_books"),
                  (F.sum("s") / F.sum("n")).alias("avg_sale_price"),

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -219,9 +219,9 @@ def parse_raw(pages: DataFrame) -> DataFrame:
 
 def latest_fetch(parsed: DataFrame) -> DataFrame:
     """Keep only the latest fetch of each (crawl_id, page_no); exact copies count once."""
-    latest = parsed.where(F.col("item_no") == 0).groupBy("crawl_id", "page_no").agg(
-        F.max("fetched_at").alias("_latest"))
-    return (parsed.join(latest, ["crawl_id", "page_no"])
+    # One pass over the parsed rows: a join with an aggregate of them would parse twice.
+    page = Window.partitionBy("crawl_id", "page_no")
+    return (parsed.withColumn("_latest", F.max("fetched_at").over(page))
             .where(F.col("fetched_at") == F.col("_latest")).drop("_latest")
             .dropDuplicates(["crawl_id", "page_no", "item_no"]))
 
@@ -305,12 +305,16 @@ CRAWL_ROW_SCHEMA = T.StructType(
      T.StructField("position", T.IntegerType())])
 
 
-def crawl_listings(parsed: DataFrame) -> DataFrame:
-    """Items of kept pages, numbered per crawl by rank, page and item (rank 0 first)."""
+def kept_items(parsed: DataFrame) -> DataFrame:
+    """Valid items of the pages that the stop rules keep."""
     items = extract_items(parsed)
-    kept = items.join(select_pages(parsed, items).select("crawl_id", "page_no"),
+    return items.join(select_pages(parsed, items).select("crawl_id", "page_no"),
                       ["crawl_id", "page_no"], "left_semi")
-    return number_rows(kept, ["rank", "page_no", "item_no"], ["crawl_id"])
+
+
+def crawl_listings(parsed: DataFrame) -> DataFrame:
+    """Items of kept pages, numbered per crawl by rank, page and item (rank 0 first)."""
+    return number_rows(kept_items(parsed), ["rank", "page_no", "item_no"], ["crawl_id"])
 
 
 def crawl_health(pages: DataFrame, parsed: DataFrame, crawl_runs: DataFrame) -> DataFrame:

@@ -23,11 +23,12 @@ _PID, _MID, _LOCAL, _N, _FIRST, _START = "_pid", "_mid", "_local", "_n", "_first
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column | str],
-                partition_by: Sequence[str] = (), name: str = "position") -> DataFrame:
+                partition_by: Sequence[str] = (), name: str = "position",
+                dtype: str = "int") -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order_by`` order, restarting for each ``partition_by`` group.
 
     ``order_by`` must make a total order (end it with a unique key), so that positions
-    are deterministic.
+    are deterministic. Use ``dtype="long"`` where a group may exceed two billion rows.
     """
     keys = [F.col(c) for c in partition_by] + [F.col(c) if isinstance(c, str) else c for c in order_by]
     tagged = materialize(
@@ -47,4 +48,4 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str],
     cond = [F.col(_PID) == F.col("_cpid")] + [F.col(c).eqNullSafe(F.col(renamed[c])) for c in group]
     joined = tagged.join(chunks, cond, "inner")
     pos = F.col(_START) + (F.col(_LOCAL) - F.col(_FIRST)) + F.lit(1)
-    return joined.select(*[F.col(c) for c in df.columns], pos.cast("int").alias(name))
+    return joined.select(*[F.col(c) for c in df.columns], pos.cast(dtype).alias(name))

@@ -227,7 +227,7 @@ def approx_cosine_top_k(queries: DataFrame, index: DataFrame, k: int = 5, dim: i
     """Approximate k nearest records per query with an inverted-file (IVF) partition.
 
     About sqrt(n) centroids (at most ``max_cells``) are trained by spherical k-means on
-    a sample of at most ``train_rows`` unit vectors; every record is assigned to its
+    a sample of about ``train_rows`` unit vectors; every record is assigned to its
     nearest centroid on the executors, and each query is scored exactly, but only
     against the records of its ``n_probe`` nearest cells, so the work per query shrinks
     from n to about n * n_probe / cells. A cell larger than ``max_cell_rows`` is split
@@ -244,9 +244,9 @@ def approx_cosine_top_k(queries: DataFrame, index: DataFrame, k: int = 5, dim: i
         return cosine_top_k(queries, index, k, dim, query_key).select(
             query_key, "position", "listing_id", "similarity")
     cells = max(1, min(max_cells, int(round(n_rec ** 0.5))))
-    # A bounded sample (at most ``train_rows`` vectors) reaches the driver for training.
-    picked = (records.sample(fraction=min(1.0, 2.0 * train_rows / n_rec), seed=seed)
-              .select("embedding").limit(train_rows).collect())
+    # An even sample of the whole collection (about ``train_rows`` vectors) reaches the driver for training.
+    picked = (records.sample(fraction=min(1.0, train_rows / n_rec), seed=seed)
+              .select("embedding").collect())
     sample = np.asarray([r.embedding for r in picked], dtype=np.float64)
     sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
     centers = _spherical_kmeans(sample, cells, train_iterations, seed)

@@ -92,12 +92,13 @@ def _parsed_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid items of every stored list page, cleaned."""
-    return X.extract_items(_parsed_pages(spark, base_dir))
+    return X.extract_items(X.latest_fetch(X.parse_raw(read_table(spark, base_dir, "list_pages"))))
 
 
 def detect_page_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Page total of every crawl from its first page."""
-    return X.page_totals(_parsed_pages(spark, base_dir))
+    """Page total of every crawl from its first page; no other page is parsed."""
+    first = read_table(spark, base_dir, "list_pages").where(F.col("page_no") == 1)
+    return X.page_totals(X.latest_fetch(X.parse_raw(first)))
 
 
 def select_crawl_pages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -513,3 +513,26 @@ FROM s GROUP BY name HAVING count(*) > 1
 """)
 
 ORACLES["publisher_name_variants"] = PUBLISHER_NAME_VARIANTS
+
+ORACLES["advanced_search_page"] = _with("""
+m AS (SELECT * FROM cat WHERE sale_price >= 0 AND discount_int >= 0 AND pub_year IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY listing_id) AS INTEGER) AS position, listing_id, title, author,
+       publisher, sale_price, list_price, discount_int, (SELECT count(*) FROM m) AS n_matches
+FROM m ORDER BY listing_id LIMIT 50
+""")
+
+#: A stay ends where the shelf's next day lacks the product.
+ORACLES["shelf_stays"] = """
+WITH s AS (SELECT category_id, goods_no, CAST(captured_at AS DATE) AS day, min(rank) FILTER (rank > 0) AS best
+           FROM shelf_snapshots GROUP BY ALL),
+d AS (SELECT category_id, day, lag(day) OVER (PARTITION BY category_id ORDER BY day) AS before,
+             max(day) OVER (PARTITION BY category_id) AS latest
+      FROM (SELECT DISTINCT category_id, day FROM s)),
+b AS (SELECT s.*, d.latest, CASE WHEN p.day IS NULL THEN 1 ELSE 0 END AS starts
+      FROM s JOIN d USING (category_id, day)
+      LEFT JOIN s p ON p.category_id = s.category_id AND p.goods_no = s.goods_no AND p.day = d.before),
+g AS (SELECT *, sum(starts) OVER (PARTITION BY category_id, goods_no ORDER BY day) AS stay FROM b)
+SELECT category_id, goods_no, min(day) AS first_day, max(day) AS last_day, count(*) AS n_days,
+       min(best) AS best_rank, max(day) = max(latest) AS ongoing
+FROM g GROUP BY category_id, goods_no, stay
+"""

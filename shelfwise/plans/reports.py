@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import analytics as A
+from shelfwise.operators import extract as X
+from shelfwise.operators import shelves
 from shelfwise.operators.search import price_vs_rank as price_vs_rank_rows
 from shelfwise.operators.search import rank_range
 from shelfwise.plans.common import catalog
@@ -162,6 +164,18 @@ def bestseller_movement(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.bestseller_movement(catalog(spark, base_dir), read_table(spark, base_dir, "crawl_runs"))
 
 
+def shelf_stays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each product stays on each bestseller shelf, and when it returns."""
+    return shelves.shelf_stays(read_table(spark, base_dir, "shelf_snapshots"))
+
+
+def shelf_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products listed on more than one shelf on a day, with their best rank on each."""
+    pages = X.parse_pages(read_table(spark, base_dir, "list_pages"))
+    return shelves.shelf_overlap(read_table(spark, base_dir, "shelf_snapshots"), catalog(spark, base_dir),
+                                 X.kept_items(pages), read_table(spark, base_dir, "crawl_runs"))
+
+
 def publisher_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publishers written in several ways, for cleaning review."""
     return A.publisher_name_variants(catalog(spark, base_dir))

@@ -41,6 +41,10 @@ TABLES: dict[str, T.StructType] = {
         ("request_id", L), ("session_id", S), ("asked_at", TS), ("received_at", TS),
         ("question", S), ("model_reply", S),
     ),
+    "shelf_snapshots": _schema(
+        ("entry_id", L), ("category_id", S), ("captured_at", TS), ("rank", I), ("goods_no", S),
+        ("sale_price", L),
+    ),
     "request_vectors": _schema(("request_id", L), ("embedding", VECTOR)),
 }
 

@@ -45,9 +45,9 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
            .option("pathGlobFilter", "*.csv").csv(path))
     named = raw.select(*[F.col(h).alias(f) for h, f in zip(KOREAN_HEADER, RAW_FIELDS)])
     tagged = _source_order(named)
-    numbered = number_rows(tagged, ["_file_path", "_block", "_seq"], name="_pos")
+    numbered = number_rows(tagged, ["_file_path", "_block", "_seq"], name="_pos", dtype="long")
     return numbered.select(
-        (F.col("_pos") - 1).cast("long").alias("row_id"), "file_name",
+        (F.col("_pos") - 1).alias("row_id"), "file_name",
         F.col("rank").try_cast("int").alias("rank"),
         *[f for f in RAW_FIELDS if f != "rank"], "_file_path")
 
@@ -93,9 +93,9 @@ def read_vectors_tsv(spark: SparkSession, path: str) -> DataFrame:
     A field that is not a number makes that line's embedding null.
     """
     text = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(path)
-    numbered = number_rows(_source_order(text), ["_file_path", "_block", "_seq"], name="_pos")
+    numbered = number_rows(_source_order(text), ["_file_path", "_block", "_seq"], name="_pos", dtype="long")
     fields = F.split(F.col("value"), "\t")
     values = F.transform(fields, lambda x: F.when(
         x.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), x.try_cast("float")))
     parsed = F.when(F.forall(values, lambda x: x.isNotNull()), values)
-    return numbered.select((F.col("_pos") - 1).cast("long").alias("row_id"), parsed.alias("embedding"))
+    return numbered.select((F.col("_pos") - 1).alias("row_id"), parsed.alias("embedding"))

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["shelf_categories", "crawl_runs", "list_pages", "book_listings", "book_vectors",
-          "vector_index", "chat_requests", "request_vectors"]
+          "vector_index", "shelf_snapshots", "chat_requests", "request_vectors"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
