@@ -1,8 +1,8 @@
 """Finds benchmark passages in documents, also where some words were replaced.
 
 A spaced seed hashes only some of the words in a short window, so replaced words at the
-other places do not hide it. The masks below hit every stretch of 13 words in which two
-were replaced. Seeds of the benchmark fill a Bloom filter of fixed size that every task
+other places do not hide it. The masks below hit every overlap of 13 or more equal words
+in which at most a fifth was replaced. Seeds of the benchmark fill a Bloom filter of fixed size that every task
 holds; what passes it is joined with the benchmark's seeds, and the words around each
 joined seed are compared one by one.
 """
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from shelfwise.llm.storage import stored
 from shelfwise.llm.text_arrays import Spans, blocks, mix
 
-#: Places of a window whose words count. Together they leave no gap for two replacements
-#: within MIN_WORDS words.
-MASKS = ["111000111", "1011000111", "1111011"]
+#: Places of a window whose words count. Together they leave no gap for an overlap of
+#: MIN_WORDS equal words with MAX_REPLACED_PERCENT replaced, wherever these stand.
+MASKS = ["111000111", "1011000111", "1111011", "1111000100111"]
 MIN_WORDS = 13
 MAX_REPLACED_PERCENT = 20
 REACH = 64  # words compared on both sides of a hit
@@ -112,15 +112,17 @@ def _best_overlap(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int,
     """
     begin, end = max(0, shift), min(len(words), len(item) + shift)
     equal = words[begin:end] == item[begin - shift:end - shift]
-    best, start, score, count = (0, 0, 0), 0, 0, 0
-    for k, same in enumerate(equal.tolist()):
-        score += MAX_REPLACED_PERCENT if same else MAX_REPLACED_PERCENT - 100
-        count += same
-        if score < 0:
-            start, score, count = k + 1, 0, 0
-        elif same and count > best[2]:
-            best = (begin + start, begin + k + 1, count)
-    return best
+    same = np.flatnonzero(equal)
+    if not len(same):
+        return 0, 0, 0
+    # A stretch is good if the score has not fallen from its begin to its end.
+    score = np.append(0, np.cumsum(np.where(equal, MAX_REPLACED_PERCENT, MAX_REPLACED_PERCENT - 100)))
+    lowest = np.minimum.accumulate(score)
+    first = np.searchsorted(-lowest, -score[same + 1])  # earliest begin for each end
+    first = np.searchsorted(same, first)  # its first equal word
+    count = np.arange(1, len(same) + 1) - first
+    best = int(np.argmax(count))
+    return begin + int(same[first[best]]), begin + int(same[best]) + 1, int(count[best])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -120,6 +121,30 @@ def test_leaks_are_found_with_replaced_words(spark, texts):
     assert got == {(len(texts), 7), (len(texts) + 1, 7)}
 
 
+def test_best_overlap_equals_brute_force():
+    draw = random.Random(4)
+    for _ in range(400):
+        equal = [draw.random() < 0.75 for _ in range(draw.randrange(1, 30))]
+        item = np.arange(len(equal))
+        text = np.concatenate([[-1, -1], np.where(equal, item, -1)])
+        most = max((sum(equal[a:b]) for a in range(len(equal)) for b in range(a + 1, len(equal) + 1)
+                    if 5 * (b - a - sum(equal[a:b])) <= b - a), default=0)
+        begin, end, count = decontamination._best_overlap(text, item, 2)
+        assert count == most
+        if count:
+            part = equal[begin - 2:end - 2]
+            assert part[0] and part[-1] and sum(part) == count and 5 * (len(part) - count) <= len(part)
+
+
+def test_leaks_are_found_wherever_words_are_replaced(spark):
+    item = [f"q{k}" for k in range(16)]
+    replaced = [(3,), *itertools.combinations(range(1, 15), 3)]
+    docs = [" ".join("other" if k in places else w for k, w in enumerate(item)) for places in replaced]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: r.equal_words for r in decontamination.find_leaks(frame(spark, docs), benchmark).collect()}
+    assert got == {k: 16 - len(places) for k, places in enumerate(replaced)}
+
+
 def test_archives_read_back_whole(spark):
     ship_package(spark)
     page = "<p>é</p>" * 30
