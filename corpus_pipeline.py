@@ -30,10 +30,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of near copies only the document with the smallest id; rows without an id stay."""
+    """One row of each group of near copies, that with the smallest id.
+
+    Rows are told apart by a number of their own, so repeated ids and missing ones are
+    reduced like any others. Texts without words are copies only if their ids are equal.
+    """
     ship_package(spark)
-    copies = jaccard_join.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = jaccard_join.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    wordless = F.col("n_shingles") == 0
+    first = (groups.withColumnRenamed("doc_id", "_row").join(rows.select("_row", "doc_id"), "_row")
+             .groupBy(F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("doc_id")))
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from shelfwise.llm import (
     bpe_automaton, decontamination, jaccard_join, licence_scan, pii_tagger, quality_classifier,
     quality_forest, sharding, suffix_dedup, warc_bundles,
@@ -61,6 +62,18 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert got == {k: (len(s), name[k]) for k, s in enumerate(sets)}
 
 
+def test_one_row_of_each_group_of_copies_stays(spark, texts):
+    ship_package(spark)
+    one, near, other, third = texts[6], texts[18], texts[13], texts[14]
+    rows = [(3, one), (3, one), (3, one), (5, near), (None, one), (None, other), (None, other), (8, third), (8, texts[15]),
+            (9, ""), (9, ""), (10, None)]
+    docs = spark.createDataFrame([(k, text, "x") for k, text in rows], "doc_id long, text string, label string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == collections.Counter(
+        [(3, one), (None, other), (8, third), (8, texts[15]), (9, ""), (10, None)])
+
+
 def test_cells_lose_no_pair():
     draw = np.random.default_rng(1)
     sets = [np.unique(draw.integers(0, 10 ** 9, 40).astype(np.uint64)) for _ in range(700)]
