@@ -11,7 +11,7 @@ is calibrated on labelled documents.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -124,7 +124,8 @@ def fit_forest(stats: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     picked = good.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000))
     sample = picked.orderBy("doc_id").select("shape").toArrow()
     if not sample.num_rows:
-        return grow_forest(np.zeros((1, len(RULES))), np.zeros(len(RULES)), np.zeros(len(RULES)), trees=1)
+        forest = grow_forest(np.zeros((1, len(RULES))), np.zeros(len(RULES)), np.zeros(len(RULES)), trees=1)
+        return replace(forest, cut=np.inf)
     span = training.agg(*[f(F.col("shape")[k]) for f in (F.min, F.max) for k in _AT]).first()
     low, high = np.log1p(_STRETCH * np.array(span, float)).reshape(2, -1)
     forest = grow_forest(np.concatenate([_rules(c) for c in sample["shape"].chunks]), low, high, seed=seed)

@@ -207,6 +207,15 @@ def test_quality_models_on_held_out_rows(spark):
     assert sum(r.kept == (r.doc_id % 2 == 0) for r in judged if r.doc_id < 400) >= 97
 
 
+def test_without_good_labels_only_the_fixed_rules_reject(spark):
+    draw = random.Random(6)
+    stats = text_statistics(frame(spark, [words(draw, 80, 3000), words(draw, 90, 3000), "too short"])).cache()
+    labels = spark.createDataFrame([(0, 0)], "doc_id long, quality int")
+    for known in (labels, labels.limit(0)):
+        judged = quality_forest.judge(stats, quality_forest.fit_forest(stats, known)).collect()
+        assert {r.doc_id: r.kept for r in judged} == {0: True, 1: True, 2: False}
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).limit(0)
     assert jaccard_join.near_duplicates(none).count() == 0
