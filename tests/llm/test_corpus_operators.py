@@ -177,6 +177,19 @@ def test_licence_notices_are_named(spark, texts):
     assert got == {(len(texts), 1, "mit"), (len(texts) + 1, 0, "apache")}
 
 
+def test_wrapped_licence_notices_are_found_once(spark, texts):
+    header = ("# This program is free software: you can redistribute it and/or modify\n"
+              "# it under the terms of the GNU General Public License as published by\n"
+              "# the Free Software Foundation, either version 3 of the License, or\n"
+              "# (at your option) any later version.")
+    narrow = "Licensed under\nthe Apache\nLicense,\nVersion 2.0"
+    apart = "Licensed under\n\nthe Apache\n\nLicense,\n\nVersion 2.0"
+    docs = [*texts, f"w1 w2\n\n{header}\n\nw3", f"{header}\n{header}", narrow, apart]
+    got = sorted((r.doc_id - len(texts), r.paragraph, r.family) for r in licence_scan.find_licences(frame(spark, docs)).collect())
+    # The last three lines of the narrow notice hold enough of the template without the first.
+    assert got == [(0, 2, "gpl"), (1, 0, "gpl"), (1, 4, "gpl"), (2, 1, "apache")]
+
+
 def test_pattern_spans_and_tagger():
     # Invented addresses and numbers.
     text = "é a.b@mail.example.com, 10.0.0.256 10.0.0.25 card 4111 1111 1111 1111 +1 (836) 555-9331"
