@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
-    bpe_automaton, decontamination, jaccard_join, licence_scan, pii_tagger,
-    quality_classifier, quality_forest, sharding, suffix_dedup, warc_bundles,
+    bpe_automaton, decontamination, importance_sampling, jaccard_join, licence_scan, pii_tagger,
+    quality_classifier, quality_forest, sharding, source_divergence, source_mixing, suffix_dedup,
+    warc_bundles,
 )
 from shelfwise.llm.storage import documents, stored
 from shelfwise.llm.text_stats import text_statistics
@@ -97,3 +98,18 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document is left without passages that occur elsewhere too."""
     return suffix_dedup.remove_repeats(documents(spark, base_dir)).drop("kept")
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources at weights 5, 2, 1 takes."""
+    return source_mixing.mix_sources(documents(spark, base_dir))
+
+
+def source_divergence_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Differences between the sources of each language, by pairs and by terms."""
+    return source_divergence.audit_sources(documents(spark, base_dir))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents weighed by their likeness to the benchmark, and the tenth that is drawn."""
+    return importance_sampling.resample(documents(spark, base_dir), read_table(spark, base_dir, "benchmark"))
