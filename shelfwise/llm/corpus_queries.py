@@ -96,8 +96,9 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How much of each document is left without passages that occur elsewhere too."""
-    return suffix_dedup.remove_repeats(documents(spark, base_dir)).drop("kept")
+    """Each document without the passages that occur elsewhere too; half characters at cuts become U+FFFD."""
+    return suffix_dedup.remove_repeats(documents(spark, base_dir)).withColumn(
+        "kept", F.make_valid_utf8(F.col("kept").cast("string"))).withColumnRenamed("kept", "text")
 
 
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,11 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.storage import sampled
 from shelfwise.llm.text_arrays import blocks
 
 KINDS = ["email", "ip", "card", "phone"]
 TAGS = len(KINDS) + 1  # 0 is no personal data
 WINDOW, STEP = 64, 32
+LINE = 4000  # characters of the longest piece of text that training sees
 HIDDEN = 24
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -299,12 +301,14 @@ def training_windows(texts: list[str], seed: int = 5) -> tuple[np.ndarray, np.nd
 
 
 def fit_tagger(docs: DataFrame, texts: int = 1500) -> Tagger:
-    """Train on about ``texts`` documents with digits or at signs, picked by a hash of their text."""
+    """Train on about ``texts`` documents with digits or at signs, picked by a hash of their text.
+
+    Lines longer than ``LINE`` characters are cut into pieces of that length, all of which may teach.
+    """
     carriers = docs.select("text").where(F.col("text").rlike("[0-9@]"))
-    share = min(1.0, texts / max(carriers.count(), 1))
-    picked = (carriers.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-              .select(F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike("[0-9@]"))
-              .select(F.substring("line", 1, 4000).alias("line")).distinct().orderBy(F.xxhash64("line")).limit(2 * texts).collect())
+    pieces = F.regexp_extract_all("text", F.lit(f"[^\n]{{1,{LINE}}}"), F.lit(0))
+    picked = (carriers.where(sampled(texts, carriers.count(), "text"))
+              .select(F.explode(pieces).alias("line")).where(F.col("line").rlike("[0-9@]")).distinct().orderBy(F.xxhash64("line")).limit(2 * texts).collect())
     return Tagger().train(*training_windows([row.line for row in picked]))
 
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.storage import sampled
 from shelfwise.llm.text_stats import MEASURES
 
 MIN_WORDS = 50
@@ -120,8 +121,7 @@ def fit_forest(stats: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     known = labels.where(F.col("quality").isNotNull()).select("doc_id", "quality").dropDuplicates(["doc_id"])
     training = stats.where(~base_failed()).join(known, "doc_id").select("doc_id", "shape", "quality")
     good = training.where("quality = 1")
-    share = min(1.0, sample_rows / max(good.count(), 1))
-    picked = good.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000))
+    picked = good.where(sampled(sample_rows, good.count(), "doc_id", F.lit(seed)))
     sample = picked.orderBy("doc_id").select("shape").toArrow()
     if not sample.num_rows:
         forest = grow_forest(np.zeros((1, len(RULES))), np.zeros(len(RULES)), np.zeros(len(RULES)), trees=1)

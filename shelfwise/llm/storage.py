@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.session import run_dir
 from shelfwise.sources.tables import read_table
@@ -18,5 +19,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sampled(wanted: int, total: int, *keys: Column | str) -> Column:
+    """True for about ``wanted`` of ``total`` rows, chosen by the 64-bit hash of ``keys``."""
+    share = min(1.0, wanted / max(total, 1))
+    return F.xxhash64(*keys) < F.lit(min(int(share * 2 ** 64) - 2 ** 63, 2 ** 63 - 1))
+
+
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "documents")

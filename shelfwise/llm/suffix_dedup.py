@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.storage import stored
+from shelfwise.llm.storage import sampled, stored
 from shelfwise.llm.text_arrays import Block, blocks
 
 PASSAGE = 400
@@ -31,7 +31,10 @@ SUFFIX = 128  # bytes of each suffix that are sorted
 REACH = PASSAGE - SUFFIX + 1  # places among which a passage chooses its anchor
 _GRAM = 16
 RANGE_BYTES = 1 << 25  # text whose suffixes make up about one key range
-SAMPLE_TEXTS = 1000
+SAMPLE_TEXTS = 1000  # and RANGE_TEXTS more for each key range
+RANGE_TEXTS = 4
+LIMIT = 16  # bytes of the suffixes that divide key ranges
+SALTS = 16  # tasks that share the surroundings of one core
 PIECES = (16, 1)  # passages compared at once where an anchor's surroundings repeat in part
 _SPANS = "key long, at long, first long, last long, core long, whole long"
 
@@ -152,14 +155,26 @@ def _repeated_names(table: pa.Table) -> pa.Table:
     return pa.table({"suffix": pa.array(names, pa.int64())})
 
 
+def range_limits(docs: DataFrame, texts: int, ranges: int) -> list[bytes]:
+    """Beginnings of suffixes that divide all suffixes of ``texts`` texts into about equal ranges.
+
+    They come from a sample of texts that grows with the number of ranges. It only evens
+    these out; every suffix is sorted.
+    """
+    def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([s[:LIMIT] for s in _suffixes(batch.column(0))], pa.binary())], names=["suffix"])
+
+    if ranges == 1:
+        return []
+    picked = docs.where(sampled(SAMPLE_TEXTS + RANGE_TEXTS * ranges, texts, "key")).select("text")
+    ordered = sorted(picked.mapInArrow(beginnings, "suffix binary").toArrow()["suffix"].to_pylist())
+    return sorted({ordered[k * len(ordered) // ranges] for k in range(1, ranges)}) if ordered else []
+
+
 def _repeated_suffixes(docs: DataFrame) -> DataFrame:
     size, texts = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    share = int(min(1.0, SAMPLE_TEXTS / max(texts, 1)) * 1_000_000)
-    sample = docs.where(F.pmod("key", F.lit(1_000_000)) < share).select("text").limit(2 * SAMPLE_TEXTS).toArrow()
-    # The sample only evens out the key ranges; every suffix is sorted.
-    ordered = sorted(s for chunk in sample["text"].chunks for s in _suffixes(chunk))
-    ranges = (size or 0) // RANGE_BYTES + 1
-    limits = [ordered[k * len(ordered) // ranges] for k in range(1, ranges)] if ordered else []
+    limits = range_limits(docs, texts, (size or 0) // RANGE_BYTES + 1)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,7 +241,10 @@ def _compared(found: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.count("*").alias("n"), F.min(F.struct("key", "at", "first", "last")).alias("one")), "passage_groups")
     mixed = groups.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
     full = found.join(groups.where("n > 1").select("core", "whole"), ["core", "whole"], "left_semi").select("key", "first", "last")
-    partly = groups.join(mixed, "core", "left_semi").select("one.*").groupBy("key").agg(
+    # One passage may stand in very many surroundings, so its groups are dealt over some tasks.
+    mixed = mixed.select("core", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    partly = (groups.withColumn("salt", F.pmod(F.col("whole"), F.lit(SALTS)).cast("int"))
+              .join(mixed, ["core", "salt"], "left_semi")).select("one.*").groupBy("key").agg(
         F.collect_list(F.struct("at", "first", "last")).alias("spans"))
     return full, partly
 

@@ -16,6 +16,7 @@ from shelfwise.llm import (
     bpe_automaton, decontamination, jaccard_join, licence_scan, pii_tagger, quality_classifier,
     quality_forest, sharding, suffix_dedup, warc_bundles,
 )
+from shelfwise.llm.storage import sampled
 from shelfwise.llm.text_stats import text_statistics
 from shelfwise.session import ship_package
 
@@ -229,6 +230,26 @@ def test_without_good_labels_only_the_fixed_rules_reject(spark):
         assert {r.doc_id: r.kept for r in judged} == {0: True, 1: True, 2: False}
 
 
+def test_samples_are_never_rounded_to_nothing(spark):
+    rows = spark.range(20_000_000)
+    assert 1 <= rows.where(sampled(50_000, 100_000_000_000, "id")).count() <= 30
+    assert rows.limit(1000).where(sampled(5, 5, "id")).count() == 1000
+
+
+def test_key_ranges_are_as_many_as_asked_for(spark):
+    draw = random.Random(9)
+    docs = frame(spark, [words(draw, 200, 5000) for _ in range(1000)]).selectExpr("doc_id AS key", "text")
+    assert len(suffix_dedup.range_limits(docs, 1000, 300)) == 299
+    assert suffix_dedup.range_limits(docs, 1000, 1) == suffix_dedup.range_limits(docs.limit(0), 0, 5) == []
+
+
+def test_personal_data_deep_in_a_long_line_teaches_the_tagger(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(pii_tagger, "training_windows", lambda lines: seen.extend(lines) or (np.empty((0, 64), int),) * 2)
+    pii_tagger.fit_tagger(frame(spark, ["word " * 3000 + "a.b@mail.example.com", "no data", None]))  # an invented address
+    assert [line.endswith("a.b@mail.example.com") for line in seen] == [True]
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).limit(0)
     assert jaccard_join.near_duplicates(none).count() == 0
