@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ DEFAULT_LINK_PREFIX = "https://shop.example.test/goods/"
 
 
 def prepare_catalog(raw: DataFrame, link_prefix: str = DEFAULT_LINK_PREFIX,
-                    key: str = "listing_id") -> DataFrame:
+                    key: str = "listing_id", keep: Sequence[str] = ()) -> DataFrame:
     """Type and derive every catalogue column in one projection.
 
     One row per input row, none dropped or merged. Empty subtitle, author, publisher
@@ -24,7 +26,8 @@ def prepare_catalog(raw: DataFrame, link_prefix: str = DEFAULT_LINK_PREFIX,
     search keys of title, author and subtitle.
 
     ``key`` names the row identity column (``listing_id`` for stored listings,
-    ``row_id`` for rows read from CSV files); it is carried through unchanged.
+    ``row_id`` for rows read from CSV files); it and the columns ``keep`` are carried
+    through unchanged.
     """
     empty_to_null = {c: F.nullif(F.col(c), F.lit("")) for c in ("subtitle", "author", "publisher", "pub_date")}
     # Clean prices first and derive the discount from the cleaned columns, so the
@@ -61,7 +64,7 @@ def prepare_catalog(raw: DataFrame, link_prefix: str = DEFAULT_LINK_PREFIX,
         "subtitle_norm": normalize_text(empty_to_null["subtitle"]),
     }
     order = [key if c == "listing_id" else c for c in CATALOG_COLUMNS]
-    return raw.select(*[cols[c].alias(c) for c in order])
+    return raw.select(*[cols[c].alias(c) for c in order], *keep)
 
 
 def write_catalog(catalog: DataFrame, path: str) -> None:

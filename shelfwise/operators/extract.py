@@ -13,7 +13,8 @@ closes every element opened after its start tag, and stray end tags are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -30,27 +31,43 @@ VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
              "param", "source", "track", "wbr"}
 _SKIP_TEXT = {"script", "style"}
 
-# Default selectors of the list markup: items are the li children of ul#yesBestList;
-# each field is (ancestor selector or None, element selector), where a selector is a
-# tag and the classes it must carry.
-LIST_ID = "yesBestList"
-FIELD_SELECTORS: dict[str, tuple[tuple[str, set[str]] | None, tuple[str, set[str]]]] = {
-    "rank": (None, ("em", {"ico", "rank"})),
-    "title": (None, ("a", {"gd_name"})),
-    "subtitle": (None, ("span", {"gd_nameE"})),
-    "author": (None, ("span", {"info_auth"})),
-    "publisher": (None, ("span", {"info_pub"})),
-    "pub_date": (None, ("span", {"info_date"})),
-    "sale_price": (("strong", {"txt_num"}), ("em", {"yes_b"})),
-    "list_price": (("span", {"txt_num", "dash"}), ("em", {"yes_m"})),
-    "points": (None, ("span", {"yPoint"})),
-    "sale_index": (None, ("span", {"saleNum"})),
-    "rating": (("span", {"rating_grade"}), ("em", {"yes_b"})),
-    "review_count": (("span", {"rating_rvCount"}), ("em", {"txC_blue"})),
-}
-PAGER = ("div", {"yesUI_pagen"})
-PAGER_END = ("a", {"bgYUI", "end"})
-PAGER_NUM = ("a", {"num"})
+Selector = tuple[str, set[str]]  # a tag and the classes it must carry
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Where a shop's list pages hold their items: those of one design of the site.
+
+    Items are the li children of the ul with id ``list_id``; their attribute ``number`` is
+    the product number. Each field is an element, and if given one that must enclose it.
+    """
+
+    name: str
+    list_id: str
+    number: str
+    fields: dict[str, tuple[Selector | None, Selector]]
+    pager: Selector
+    pager_end: Selector
+    pager_link: Selector
+
+
+SHOP_LAYOUT = Layout(
+    name="shop", list_id="yesBestList", number="data-goods-no",
+    fields={
+        "rank": (None, ("em", {"ico", "rank"})),
+        "title": (None, ("a", {"gd_name"})),
+        "subtitle": (None, ("span", {"gd_nameE"})),
+        "author": (None, ("span", {"info_auth"})),
+        "publisher": (None, ("span", {"info_pub"})),
+        "pub_date": (None, ("span", {"info_date"})),
+        "sale_price": (("strong", {"txt_num"}), ("em", {"yes_b"})),
+        "list_price": (("span", {"txt_num", "dash"}), ("em", {"yes_m"})),
+        "points": (None, ("span", {"yPoint"})),
+        "sale_index": (None, ("span", {"saleNum"})),
+        "rating": (("span", {"rating_grade"}), ("em", {"yes_b"})),
+        "review_count": (("span", {"rating_rvCount"}), ("em", {"txC_blue"})),
+    },
+    pager=("div", {"yesUI_pagen"}), pager_end=("a", {"bgYUI", "end"}), pager_link=("a", {"num"}))
 
 
 class Node:
@@ -144,69 +161,86 @@ def _first(nodes: list[Node], anc: tuple[str, set[str]] | None, sel: tuple[str,
     return None
 
 
-def parse_page(html: str) -> tuple[dict, list[dict]]:
-    """Page summary (list size, pager end title and link texts) and raw item fields."""
+def _read_list(root: Node, layout: Layout) -> tuple[int, int, list[dict]]:
+    """How well ``layout`` fits (0: not at all), the size of its list, and the raw item fields."""
+    lst = next((n for n in root.walk() if n.tag == "ul" and n.attrs.get("id") == layout.list_id), None)
+    lis = [c for c in lst.children if isinstance(c, Node) and c.tag == "li"] if lst is not None else []
+    items, fit = [], int(lst is not None and not lis)
+    for no, li in enumerate(lis, start=1):
+        item = {"item_no": no, "goods_no": (li.attrs.get(layout.number) or "").strip()}
+        inside = list(li.walk())
+        for field, (anc, sel) in layout.fields.items():
+            hit = _first(inside, anc, sel)
+            item[field] = None if hit is None else hit.text().strip()
+            fit += hit is not None
+        fit += layout.number in li.attrs
+        items.append(item)
+    return fit, len(lis), items
+
+
+def parse_page(html: str, layouts: Sequence[Layout] = (SHOP_LAYOUT,)) -> tuple[dict, list[dict]]:
+    """Page summary (layout, list size, pager end title and link texts) and raw item fields.
+
+    Of several layouts the one that finds most fields is used, of equal ones the first. A page
+    that fits none has no items and no layout.
+    """
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
     root = builder.root
-    lst = next((n for n in root.walk() if n.tag == "ul" and n.attrs.get("id") == LIST_ID), None)
-    lis = [c for c in lst.children if isinstance(c, Node) and c.tag == "li"] if lst is not None else []
+    found = [_read_list(root, layout) for layout in layouts]
+    best = max(range(len(layouts)), key=lambda k: found[k][0])
+    layout, (fit, n_li, items) = layouts[best], found[best]
     end_title, links = None, []
-    pagers = [n for n in root.walk() if n.matches(PAGER)]
-    end = next((n for p in pagers for n in p.walk() if n.matches(PAGER_END)), None)
+    pagers = [n for n in root.walk() if n.matches(layout.pager)]
+    end = next((n for p in pagers for n in p.walk() if n.matches(layout.pager_end)), None)
     if end is not None and end.attrs.get("title"):
         end_title = end.attrs["title"]
     seen: set[int] = set()
     for p in pagers:
         for n in p.walk():
-            if n.matches(PAGER_NUM) and id(n) not in seen:
+            if n.matches(layout.pager_link) and id(n) not in seen:
                 seen.add(id(n))
                 links.append(n.text().strip())
-    items = []
-    for no, li in enumerate(lis, start=1):
-        item = {"item_no": no, "goods_no": (li.attrs.get("data-goods-no") or "").strip()}
-        inside = list(li.walk())
-        for field, (anc, sel) in FIELD_SELECTORS.items():
-            hit = _first(inside, anc, sel)
-            item[field] = None if hit is None else hit.text().strip()
-        items.append(item)
-    return {"n_li": len(lis), "end_title": end_title, "page_links": links}, items
+    page = {"layout": layout.name if fit else None, "n_li": n_li, "end_title": end_title, "page_links": links}
+    return page, items if fit else []
 
 
-RAW_ITEM_FIELDS = list(FIELD_SELECTORS)
+RAW_ITEM_FIELDS = list(SHOP_LAYOUT.fields)
 
 PARSED_SCHEMA = T.StructType(
     [T.StructField("crawl_id", T.StringType()), T.StructField("page_no", T.IntegerType()),
      T.StructField("fetched_at", T.TimestampType()), T.StructField("item_no", T.IntegerType()),
      T.StructField("n_li", T.IntegerType()), T.StructField("end_title", T.StringType()),
-     T.StructField("page_links", T.ArrayType(T.StringType())),
+     T.StructField("page_links", T.ArrayType(T.StringType())), T.StructField("layout", T.StringType()),
      T.StructField("goods_no", T.StringType())]
     + [T.StructField(f, T.StringType()) for f in RAW_ITEM_FIELDS])
 
 
 _NO_ITEM = {f: None for f in ["goods_no"] + RAW_ITEM_FIELDS}
-_NO_PAGE = {"n_li": None, "end_title": None, "page_links": None}
-
-
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows: list[dict] = []
-        for crawl_id, page_no, fetched_at, html in zip(
-                pdf["crawl_id"], pdf["page_no"], pdf["fetched_at"], pdf["html"]):
-            page, items = parse_page(html)
-            base = {"crawl_id": crawl_id, "page_no": page_no, "fetched_at": fetched_at}
-            rows.append({**base, **_NO_ITEM, "item_no": 0, **page})
-            for it in items:
-                rows.append({**base, **_NO_PAGE, **it})
-        out = pd.DataFrame(rows, columns=[f.name for f in PARSED_SCHEMA.fields])
-        out["page_no"] = out["page_no"].astype("Int32")
-        out["item_no"] = out["item_no"].astype("Int32")
-        out["n_li"] = out["n_li"].astype("Int32")
-        yield out
-
-
-def parse_raw(pages: DataFrame) -> DataFrame:
+_NO_PAGE = {"n_li": None, "end_title": None, "page_links": None, "layout": None}
+
+
+def _parse_batches(layouts: Sequence[Layout]):
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows: list[dict] = []
+            for crawl_id, page_no, fetched_at, html in zip(
+                    pdf["crawl_id"], pdf["page_no"], pdf["fetched_at"], pdf["html"]):
+                page, items = parse_page(html, layouts)
+                base = {"crawl_id": crawl_id, "page_no": page_no, "fetched_at": fetched_at}
+                rows.append({**base, **_NO_ITEM, "item_no": 0, **page})
+                for it in items:
+                    rows.append({**base, **_NO_PAGE, **it})
+            out = pd.DataFrame(rows, columns=[f.name for f in PARSED_SCHEMA.fields])
+            out["page_no"] = out["page_no"].astype("Int32")
+            out["item_no"] = out["item_no"].astype("Int32")
+            out["n_li"] = out["n_li"].astype("Int32")
+            yield out
+    return parse
+
+
+def parse_raw(pages: DataFrame, layouts: Sequence[Layout] = (SHOP_LAYOUT,)) -> DataFrame:
     """Parse every fetched page with HTML: item_no 0 rows summarise a page, others are items."""
     fetched = pages.where(F.col("html").isNotNull()).select("crawl_id", "page_no", "fetched_at", "html")
     cores = pages.sparkSession.sparkContext.defaultParallelism
@@ -214,7 +248,7 @@ def parse_raw(pages: DataFrame) -> DataFrame:
         # Few input splits (small or few files): spread the pages over the cores once,
         # since parsing costs far more than moving the page text.
         fetched = fetched.repartition(cores)
-    return fetched.mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return fetched.mapInPandas(_parse_batches(layouts), PARSED_SCHEMA)
 
 
 def latest_fetch(parsed: DataFrame) -> DataFrame:
@@ -226,13 +260,18 @@ def latest_fetch(parsed: DataFrame) -> DataFrame:
             .dropDuplicates(["crawl_id", "page_no", "item_no"]))
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, layouts: Sequence[Layout] = (SHOP_LAYOUT,)) -> DataFrame:
     """Parse every fetched page once and keep the latest fetch of each page.
 
     The latest fetch is chosen after parsing, so the HTML itself is never shuffled. The
     result is checkpointed because page totals, stop rules and items all read it.
     """
-    return materialize(latest_fetch(parse_raw(pages)))
+    return materialize(latest_fetch(parse_raw(pages, layouts)))
+
+
+def unread_pages(parsed: DataFrame) -> DataFrame:
+    """Pages with HTML that no layout fits."""
+    return parsed.where((F.col("item_no") == 0) & F.col("layout").isNull()).select("crawl_id", "page_no", "fetched_at")
 
 
 def page_totals(parsed: DataFrame) -> DataFrame:

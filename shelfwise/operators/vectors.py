@@ -13,10 +13,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
-from shelfwise.operators.blocked import blocked_candidates, empty_frame, keep_top_k
-from shelfwise.session import materialize
+from shelfwise.operators.blocked import blocked_candidates, keep_top_k
+from shelfwise.operators.cell_index import CellIndex
 
 META_FIELDS = ["title", "author", "publisher", "pub_date", "sale_price", "list_price",
                "discount_int", "rank", "link"]
@@ -32,6 +31,14 @@ def usable_vector(c: Column | str, dim: int) -> Column:
     return (v.isNotNull() & (F.size(v) == dim) & F.forall(v, lambda x: x.isNotNull()) & (sq > 0))
 
 
+def finite_vector(c: Column | str, dim: int) -> Column:
+    """True for ``dim`` values, none null, NaN or infinite and not all zero."""
+    v = F.col(c) if isinstance(c, str) else c
+    square = F.aggregate(v, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    # A sum of squares is NaN or infinite if a value is; NaN counts as the largest number.
+    return F.coalesce((F.size(v) == dim) & (square > 0) & (square < F.lit(float("inf"))), F.lit(False))
+
+
 def distinct_vectors(vectors: DataFrame) -> DataFrame:
     """One row per listing id: repeated vector rows are copies of each other."""
     return vectors.dropDuplicates(["listing_id"])
@@ -96,6 +103,36 @@ def upsert_index(old: DataFrame, new: DataFrame, now: Column | None = None) -> D
     return kept.unionByName(fresh)
 
 
+def compare_collections(old: DataFrame, new: DataFrame, listings: DataFrame, now: Column | None = None) -> DataFrame:
+    """What it takes to make the collection ``old`` follow the catalogue, one row per record.
+
+    ``new`` holds the records of ``index_records``. ``action`` is ``add``, ``update`` (the
+    document, the vector or a metadata field differs), ``remove`` (the record's listing is
+    gone) or ``keep``, also where a listing merely lacks a usable vector now. The other
+    columns are the record to store: the new one with ``now`` as its time, or the old one.
+    """
+    content = ["listing_id", "document", "embedding", "meta"]
+    stamp = now if now is not None else F.current_timestamp()
+    before = old.select("id", F.struct(*content, "indexed_at").alias("old"))
+    after = new.select("id", F.struct(*content, stamp.alias("indexed_at")).alias("new"))
+    listed = listings.select(F.concat(F.lit("book_"), "listing_id").alias("id"), F.lit(True).alias("listed")).distinct()
+    same = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in content[1:]]
+    action = (F.when(F.col("old").isNull(), "add")
+              .when(F.col("new").isNotNull(), F.when(same[0] & same[1] & same[2], "keep").otherwise("update"))
+              .when(F.col("listed").isNull(), "remove").otherwise("keep"))
+    both = before.join(after, "id", "full").join(listed, "id", "left").withColumn("action", action)
+    record = F.when(F.col("action").isin("add", "update"), F.col("new")).otherwise(F.col("old"))
+    # An update keeps the new record's listing id, and so does an unchanged record.
+    return both.withColumn("record", record).select(
+        "id", F.coalesce("new.listing_id", "old.listing_id").alias("listing_id"),
+        *(f"record.{name}" for name in [*content[1:], "indexed_at"]), "action")
+
+
+def read_collection(changes: DataFrame) -> DataFrame:
+    """The records of a collection that was stored with the actions that led to it."""
+    return changes.where(F.col("action") != "remove").drop("action")
+
+
 def index_status(index: DataFrame, catalog: DataFrame) -> DataFrame:
     """Record count, damaged documents (holding U+FFFD), catalogue count and the action.
 
@@ -207,95 +244,19 @@ def similarity_floor(hits: DataFrame, floor: float = 0.20) -> DataFrame:
     return hits.where(F.col("similarity") >= F.lit(floor))
 
 
-def _spherical_kmeans(sample: np.ndarray, cells: int, iterations: int, seed: int) -> np.ndarray:
-    """Unit-length centroids of a bounded sample of unit vectors (Lloyd's iterations)."""
-    rng = np.random.default_rng(seed)
-    centers = sample[rng.choice(len(sample), size=min(cells, len(sample)), replace=False)]
-    for _ in range(iterations):
-        nearest = np.argmax(sample @ centers.T, axis=1)
-        sums = np.zeros_like(centers)
-        np.add.at(sums, nearest, sample)
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        centers = np.where(norms > 0, sums / np.maximum(norms, 1e-300), centers)
-    return centers
-
-
-def approx_cosine_top_k(queries: DataFrame, index: DataFrame, k: int = 5, dim: int = 64,
-                        query_key: str = "request_id", n_probe: int = 8, max_cells: int = 1024,
-                        train_rows: int = 20_000, max_cell_rows: int = 50_000,
-                        train_iterations: int = 10, seed: int = 17) -> DataFrame:
-    """Approximate k nearest records per query with an inverted-file (IVF) partition.
-
-    About sqrt(n) centroids (at most ``max_cells``) are trained by spherical k-means on
-    a sample of about ``train_rows`` unit vectors; every record is assigned to its
-    nearest centroid on the executors, and each query is scored exactly, but only
-    against the records of its ``n_probe`` nearest cells, so the work per query shrinks
-    from n to about n * n_probe / cells. A cell larger than ``max_cell_rows`` is split
-    into hashed sub-blocks, so one crowded cell never lands in one task. Returned
-    similarities are exact; queries whose probed cells hold fewer than k records are
-    answered by the exact search instead, so every usable query gets min(k, n) rows.
+def indexed_vectors(collection: DataFrame, dim: int = 64) -> DataFrame:
+    """``id`` and ``embedding`` of the records that a nearest-neighbour search can find."""
+    return collection.where(finite_vector("embedding", dim)).select("id", "embedding")
+
+
+def search_index(index: CellIndex, queries: DataFrame, collection: DataFrame, k: int = 5, dim: int = 64,
+                 query_key: str = "request_id") -> DataFrame:
+    """About the ``k`` nearest records of every query with a usable vector, with their stored fields.
+
+    The fields of ``collection`` are joined to the hits alone. At least 90% of the true
+    nearest records are among them; similarities are exact.
     """
-    spark = index.sparkSession
-    usable_q = queries.where(usable_vector("embedding", dim)).select(query_key, "embedding")
-    records = index.where(usable_vector("embedding", dim)).select(
-        "listing_id", "id", "embedding", *[F.col("meta")[f].alias(f) for f in META_FIELDS])
-    n_rec = records.count()
-    if n_rec == 0:
-        return cosine_top_k(queries, index, k, dim, query_key).select(
-            query_key, "position", "listing_id", "similarity")
-    cells = max(1, min(max_cells, int(round(n_rec ** 0.5))))
-    # An even sample of the whole collection (about ``train_rows`` vectors) reaches the driver for training.
-    picked = (records.sample(fraction=min(1.0, train_rows / n_rec), seed=seed)
-              .select("embedding").collect())
-    sample = np.asarray([r.embedding for r in picked], dtype=np.float64)
-    sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-    centers = _spherical_kmeans(sample, cells, train_iterations, seed)
-    probe = min(n_probe, len(centers))
-    bc = spark.sparkContext.broadcast(centers)
-
-    def ranked_cells(vs: pd.Series, top: int) -> np.ndarray:
-        m = np.stack(vs.to_numpy()).astype(np.float64)
-        m = m / np.linalg.norm(m, axis=1, keepdims=True)
-        return np.argsort(-(m @ bc.value.T), axis=1)[:, :top].astype(np.int32)
-
-    @pandas_udf(T.ArrayType(T.IntegerType()))
-    def nearest_cells(vs: pd.Series) -> pd.Series:
-        return pd.Series(list(ranked_cells(vs, probe)))
-
-    @pandas_udf(T.IntegerType())
-    def nearest_cell(vs: pd.Series) -> pd.Series:
-        return pd.Series(ranked_cells(vs, 1)[:, 0])
-
-    rec_cells = records.withColumn("cell", nearest_cell(F.col("embedding")))
-    rec_cells = materialize(rec_cells)
-    sizes = rec_cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
-    subs = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("n") / max_cell_rows)).cast("int").alias("subs"))
-    # ``subs`` has one row per cell (at most ``max_cells`` rows).
-    rec_blocks = rec_cells.join(F.broadcast(subs), "cell").withColumn(
-        "sub", F.pmod(F.xxhash64("id"), F.col("subs")).cast("int")).drop("subs")
-    keyed = usable_q.withColumn("qkey", F.sha2(F.to_json("embedding"), 256))
-    distinct_q = keyed.select("qkey", "embedding").dropDuplicates(["qkey"])
-    q_blocks = (distinct_q.withColumn("cell", F.explode(nearest_cells(F.col("embedding"))))
-                .join(F.broadcast(subs), "cell")
-                .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("subs") - 1))).drop("subs"))
-    kernel = cosine_kernel(k)
-
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return empty_frame(_cosine_schema())
-        out = kernel(left.drop(columns=["cell", "sub"]), right.drop(columns=["cell", "sub"]))
-        return out if len(out) else empty_frame(_cosine_schema())
-
-    cands = (q_blocks.groupBy("cell", "sub").cogroup(rec_blocks.groupBy("cell", "sub"))
-             .applyInPandas(run, schema=_cosine_schema()))
-    top = keep_top_k(cands, "qkey", [F.desc("similarity"), F.asc("listing_id")], k)
-    top = materialize(top.select("qkey", "position", "listing_id", "similarity"))
-    found = top.groupBy("qkey").agg(F.count(F.lit(1)).alias("n"))
-    short = materialize(distinct_q.join(found.where(F.col("n") >= min(k, n_rec)), "qkey", "left_anti"))
-    complete = top
-    if short.limit(1).count():
-        exact = cosine_top_k(short.withColumnRenamed("qkey", "_q"), index, k, dim, "_q").withColumnRenamed(
-            "_q", "qkey").select("qkey", "position", "listing_id", "similarity")
-        complete = top.join(short.select("qkey"), "qkey", "left_anti").unionByName(exact)
-    return keyed.select(query_key, "qkey").join(complete, "qkey").select(
-        query_key, "position", "listing_id", "similarity")
+    asked = queries.where(finite_vector("embedding", dim)).select(F.col(query_key).cast("string").alias("key"), "embedding")
+    kind = queries.schema[query_key].dataType
+    return (index.search(asked, k).join(collection.select("id", "listing_id", "meta"), "id")
+            .select(F.col("key").cast(kind).alias(query_key), "position", "id", "listing_id", "similarity", "meta"))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import retrieval as R
 from shelfwise.operators import vectors as V
-from shelfwise.operators.embedding import embed_texts as embed
+from shelfwise.operators.cell_index import CellIndex
 from shelfwise.plans.common import catalog
-from shelfwise.session import run_dir
+from shelfwise.session import run_dir, shared_dir
 from shelfwise.sources.tables import read_table
+from shelfwise.streaming.store import BatchStore
 
 
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -220,20 +221,62 @@ def build_vector_index(spark: SparkSession, base_dir: str, strict: bool = False,
     return spark.read.parquet(f"{out}/collection").select("id", "listing_id", "document", "embedding")
 
 
-def embed_texts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Vectors of every catalogue title and every cleaned question, one encoder for both."""
-    titles = read_table(spark, base_dir, "book_listings").select(
-        F.lit("title").alias("kind"), F.col("listing_id").alias("key"), F.col("title").alias("text"))
-    questions = R.strip_stopwords(_requests(spark, base_dir)).select(
-        F.lit("question").alias("kind"), F.col("request_id").alias("key"),
-        F.col("clean_question").alias("text"))
-    return embed(titles.unionByName(questions), "text")
+def sync_vector_index(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make the collection follow the catalogue: a new stored version, and what was done to each record.
+
+    The version is stored by action; ``vectors.read_collection`` leaves out the removed records.
+    """
+    out = out_dir or run_dir(spark, "synced_index")
+    changes = V.compare_collections(_index(spark, base_dir), index_records(spark, base_dir),
+                                    read_table(spark, base_dir, "book_listings"))
+    changes.write.partitionBy("action").parquet(out)
+    return spark.read.schema(changes.schema).parquet(out).select("id", "listing_id", "action")
+
+
+_PLACES = "folder string"
+
+
+def stored_index(spark: SparkSession, collection: DataFrame, questions: DataFrame, dim: int = 64) -> CellIndex:
+    """The search index of a collection: opened if one was stored for the same vectors, else built.
+
+    ``questions`` are vectors like those it will be asked; they matter only when it is built.
+
+    Indexes lie in the shared folder under a fingerprint of what they hold. A finished one is
+    named in the list of places, so a build that was cut short is never opened.
+    """
+    vectors = V.indexed_vectors(collection, dim)
+    n, mark = vectors.agg(F.count("*"), F.bit_xor(F.xxhash64("id", "embedding"))).first()
+    places = BatchStore(spark, f"{shared_dir(spark)}/shelfwise/search_index/{n}_{mark}", _PLACES)
+    known = places.read().first()
+    if known:
+        return CellIndex(spark, known.folder)
+    folder = run_dir(spark, "cell_index")
+    CellIndex.build(vectors, folder, queries=questions.where(V.finite_vector("embedding", dim)))
+    places.write(spark.createDataFrame([(folder,)], _PLACES), 0)
+    return CellIndex(spark, places.read().first().folder)
 
 
 def approx_cosine_top_k(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate five nearest records for every request vector."""
-    return V.approx_cosine_top_k(read_table(spark, base_dir, "request_vectors"),
-                                 read_table(spark, base_dir, "vector_index"), 5, 64)
+    """Approximate five nearest records for every request vector, from the stored search index."""
+    collection, questions = _index(spark, base_dir), read_table(spark, base_dir, "request_vectors")
+    return V.search_index(stored_index(spark, collection, questions), questions, collection).select(
+        "request_id", "position", "listing_id", "similarity")
+
+
+def maintain_search_index(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a search index, let it follow the changes of the collection, reopen it and answer requests."""
+    out = out_dir or run_dir(spark, "search_index")
+    questions = read_table(spark, base_dir, "request_vectors")
+    CellIndex.build(V.indexed_vectors(_index(spark, base_dir)), out, queries=questions.where(V.finite_vector("embedding", 64)))
+    version = f"{out}/collection"
+    sync_vector_index(spark, base_dir, version)
+    changes = spark.read.parquet(version)
+    new = changes.where(F.col("action").isin("add", "update"))
+    usable = V.indexed_vectors(new)
+    gone = changes.where("action = 'remove'").select("id").unionByName(new.select("id").join(usable, "id", "left_anti"))
+    CellIndex(spark, out).apply(usable, gone)
+    hits = V.search_index(CellIndex(spark, out), questions, V.read_collection(changes))
+    return hits.select("request_id", "position", "id", "similarity", "meta.title", "meta.sale_price")
 
 
 def coverage_by_day(requests: DataFrame, hits: DataFrame) -> DataFrame:

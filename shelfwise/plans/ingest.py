@@ -6,6 +6,8 @@ stored listing next to the text it started from.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +97,17 @@ def extract_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.extract_items(X.latest_fetch(X.parse_raw(read_table(spark, base_dir, "list_pages"))))
 
 
+def extract_with_layouts(pages: DataFrame, layouts: Sequence[X.Layout], out_dir: str | None = None) -> DataFrame:
+    """Valid items of pages of several designs, each read with the layout that fits it.
+
+    Pages with HTML that fit none are listed in the stored table ``unread_pages``.
+    """
+    out = out_dir or run_dir(pages.sparkSession, "page_layouts")
+    parsed = X.parse_pages(pages, layouts)
+    X.unread_pages(parsed).write.parquet(f"{out}/unread_pages")
+    return X.extract_items(parsed)
+
+
 def detect_page_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page total of every crawl from its first page; no other page is parsed."""
     first = read_table(spark, base_dir, "list_pages").where(F.col("page_no") == 1)

@@ -536,3 +536,26 @@ SELECT category_id, goods_no, min(day) AS first_day, max(day) AS last_day, count
        min(best) AS best_rank, max(day) = max(latest) AS ongoing
 FROM g GROUP BY category_id, goods_no, stay
 """
+
+ORACLES["price_history"] = """
+WITH s AS (SELECT *, CASE WHEN sale_price IS DISTINCT FROM lag(sale_price) OVER w THEN 1 ELSE 0 END AS changed
+           FROM shelf_snapshots WHERE sale_price IS NOT NULL
+           WINDOW w AS (PARTITION BY goods_no ORDER BY captured_at, entry_id)),
+n AS (SELECT *, sum(changed) OVER (PARTITION BY goods_no ORDER BY captured_at, entry_id) AS period_no FROM s),
+p AS (SELECT goods_no, CAST(period_no AS BIGINT) AS period_no, min(sale_price) AS sale_price,
+             min(captured_at) AS valid_from, count(*) AS n_seen FROM n GROUP BY ALL)
+SELECT goods_no, period_no, sale_price, valid_from,
+       lead(valid_from) OVER (PARTITION BY goods_no ORDER BY period_no) AS valid_to, n_seen
+FROM p
+"""
+
+#: Text, numbers and vectors are compared as they stand; missing values equal each other.
+ORACLES["sync_vector_index"] = _with(_RECORDS + """
+SELECT coalesce(rec.id, old.id) AS id, coalesce(rec.listing_id, old.listing_id) AS listing_id,
+       CASE WHEN old.id IS NULL THEN 'add'
+            WHEN rec.id IS NOT NULL AND (rec.document IS DISTINCT FROM old.document
+                 OR rec.embedding IS DISTINCT FROM old.embedding OR rec.meta IS DISTINCT FROM old.meta) THEN 'update'
+            WHEN rec.id IS NULL AND old.id NOT IN (SELECT 'book_' || listing_id FROM book_listings) THEN 'remove'
+            ELSE 'keep' END AS action
+FROM rec FULL JOIN vector_index old ON rec.id = old.id
+""")

@@ -18,11 +18,11 @@ from shelfwise.operators.ordering import number_rows
 from shelfwise.schema import KOREAN_HEADER, RAW_FIELDS
 
 BOM = "\ufeff"
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def _source_order(df: DataFrame) -> DataFrame:
+def source_order(df: DataFrame) -> DataFrame:
     """Attach file name, path, split start and in-task position of every scanned row."""
     return df.select(
         "*",
@@ -40,11 +40,11 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     path then line order; ``file_name`` is the file's base name.
     """
     schema = T.StructType([T.StructField(h, T.StringType()) for h in KOREAN_HEADER])
-    raw = (spark.read.schema(schema).options(**_CSV_OPTIONS)
+    raw = (spark.read.schema(schema).options(**CSV_OPTIONS)
            .option("multiLine", "true").option("recursiveFileLookup", "true")
            .option("pathGlobFilter", "*.csv").csv(path))
     named = raw.select(*[F.col(h).alias(f) for h, f in zip(KOREAN_HEADER, RAW_FIELDS)])
-    tagged = _source_order(named)
+    tagged = source_order(named)
     numbered = number_rows(tagged, ["_file_path", "_block", "_seq"], name="_pos", dtype="long")
     return numbered.select(
         (F.col("_pos") - 1).alias("row_id"), "file_name",
@@ -71,13 +71,13 @@ def write_listing_csv(df: DataFrame, path: str, order: Sequence[str], by: str =
     header = [(BOM + h) if (bom and i == 0) else h for i, h in enumerate(KOREAN_HEADER)]
     out = (df.repartition(by).sortWithinPartitions(by, *order)
            .select(by, *[F.col(f).cast("string").alias(h) for f, h in zip(RAW_FIELDS, header)]))
-    (out.write.partitionBy(by).options(**_CSV_OPTIONS).option("emptyValue", '""')
+    (out.write.partitionBy(by).options(**CSV_OPTIONS).option("emptyValue", '""')
      .mode("errorifexists").csv(path))
 
 
 def write_table_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
     """A headed CSV (no byte-order mark) of ``df`` in ``order``, as ordered part files."""
-    df.orderBy(*order).write.options(**_CSV_OPTIONS).mode("errorifexists").csv(path)
+    df.orderBy(*order).write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
 
 
 def write_vectors_tsv(vectors: DataFrame, path: str, order: str = "listing_id") -> None:
@@ -93,7 +93,7 @@ def read_vectors_tsv(spark: SparkSession, path: str) -> DataFrame:
     A field that is not a number makes that line's embedding null.
     """
     text = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(path)
-    numbered = number_rows(_source_order(text), ["_file_path", "_block", "_seq"], name="_pos", dtype="long")
+    numbered = number_rows(source_order(text), ["_file_path", "_block", "_seq"], name="_pos", dtype="long")
     fields = F.split(F.col("value"), "\t")
     values = F.transform(fields, lambda x: F.when(
         x.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), x.try_cast("float")))

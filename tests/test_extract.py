@@ -42,7 +42,7 @@ BROKEN = """
 
 def test_parse_page_fields():
     page, items = X.parse_page(PAGE)
-    assert page == {"n_li": 4, "end_title": "5", "page_links": ["2"]}
+    assert page == {"layout": "shop", "n_li": 4, "end_title": "5", "page_links": ["2"]}
     first = items[0]
     assert first["goods_no"] == "100000001" and first["title"] == "Tables & Streams"
     assert first["author"] == "홍길동 저" and first["sale_price"] == "27,000"
