@@ -46,10 +46,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that repeat no passage of the benchmark."""
+    """Documents that repeat no passage of the benchmark.
+
+    A row is known by a hash of its id and text, so missing and repeated ids do no harm.
+    """
     ship_package(spark)
-    leaks = decontamination.find_leaks(docs, read_table(spark, base_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    leaks = decontamination.find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, base_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
