@@ -147,7 +147,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``item_id``, the word range in the document, how many words are
     equal and how many the item has. An overlap counts from 13 equal words on (A-Z
     lower-cased) with at most a fifth replaced. Items of fewer than seven words, and null
-    or empty texts on either side, match nothing. Repeated rows give one result.
+    or empty texts on either side, match nothing. Repeated rows give one result, and so do
+    all rows without an id together.
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     items = stored(benchmark.select("item_id", "text").mapInArrow(

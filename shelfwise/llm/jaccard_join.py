@@ -288,7 +288,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     between ASCII white space) have a Jaccard similarity of at least 0.75. A component
     holds all texts that links connect and is named by its smallest ``doc_id``. Texts of
     fewer than five words are one shingle; null and empty texts have none and are alone.
-    Repeated rows fall into one component. Only ``doc_id`` and ``text`` are read.
+    Repeated rows fall into one component. Rows without a ``doc_id`` get no component; number
+    them first if they matter. Only ``doc_id`` and ``text`` are read.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = stored(docs.mapInArrow(_described, "doc_id long, n_shingles long, print long"), "shingle_sets")
