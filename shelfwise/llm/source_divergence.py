@@ -78,9 +78,13 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def kept_terms(docs: DataFrame) -> DataFrame:
-    """Terms in at least three documents of a language: ``n`` there and ``held``, its count per source."""
+    """Terms in at least three documents of a language: ``n`` there and ``held``, its count per source.
+
+    Counts arrive summed over a batch of texts, so that even the most frequent term brings few
+    rows to its task. Dealt by term, they move once for both sums.
+    """
     counts = collapsed_texts(docs).mapInArrow(_term_counts, "lang string, source string, term string, n long, docs long")
-    return (counts.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return (counts.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
             .groupBy("lang", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"),
                                          F.collect_list(F.struct("source", "n")).alias("held"))
             .where(F.col("docs") >= LEAST_DOCUMENTS).drop("docs"))
