@@ -1,15 +1,14 @@
-"""Byte-pair encoding with a tokenization automaton instead of a merge loop.
+"""Byte-pair encoding with a compiled tokenization automaton instead of a merge loop.
 
-The automaton reads tokens. Its state is the last token read, and a path is accepted
-exactly if byte-pair merging would leave its tokens as they are. It is built merge by
-merge: the gadget of a merge (x, y) adds an arc for the joined token, and takes away the
-arcs by which a token that begins with y could still follow one that ends in x at the
-time of that merge. As arcs only ever depend on two neighbouring tokens, they are kept as
-the gadgets' tables and looked up when first needed.
+The automaton reads tokens, and accepts a path exactly if byte-pair merging would leave
+its tokens as they are. It begins with one state, in which every single symbol can follow.
+Each merge (x, y), in order, adds its gadget: an arc for the joined token wherever there
+is one for x, leading to a state like that behind y; and it takes the arc for y from the
+state behind x. The result is a table of states and tokens, compiled once a process.
 
 A word has one accepted path. It is found from left to right: the path of each prefix
 ends in the one token that fits the text and has an arc from the path before it. All
-distinct words of a block take each step together as array operations.
+distinct words of a block take each step together as lookups in the table.
 """
 
 from __future__ import annotations
@@ -29,7 +28,6 @@ from pyspark.sql import functions as F
 from shelfwise.llm.text_arrays import Block, blocks
 
 WORD_END = "</w>"
-NEVER = np.iinfo(np.int64).max
 ENCODE_BYTES = 1 << 22
 KNOWN_WORDS = 1 << 20
 
@@ -45,6 +43,50 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in own else chr(next(rest)) for b in range(256)]
 
 
+class ArcTable:
+    """States of the automaton, and the tokens that can be read in each.
+
+    Every token that does not end a word leads to a state of its own, ``state[token]``.
+    ``rows[kind[token]]`` has one bit for each state in which the token can be read.
+    """
+
+    def __init__(self, symbols: list[int], merges: list[tuple[int, int, int]], size: int):
+        """``symbols``: those inside a word, then those at its end. ``merges``: x, y and the joined token."""
+        inner = symbols[:len(symbols) // 2]
+        # A joined token behaves as y did when they merged, so its state is put right behind
+        # that of y. What a later merge takes from y's state then covers a range of states.
+        following = dict(zip(inner, [*inner[1:], -1]))
+        stops = []
+        for x, y, joined in merges:
+            if y in following:
+                following[joined], following[y] = following[y], joined
+            stops.append(following.get(x, -1))
+        self.state = np.zeros(size, np.int64)
+        place, token = {-1: len(following)}, inner[0]
+        while token != -1:
+            self.state[token] = place[token] = len(place) - 1
+            token = following[token]
+        arcs = [0] * size
+        for symbol in symbols:
+            arcs[symbol] = (1 << len(following)) - 1
+        #: Merges whose parts can meet; the others never happen.
+        self.used = []
+        for (x, y, joined), stop in zip(merges, stops):
+            if x in place and arcs[y] >> place[x] & 1:
+                arcs[y] &= ~((1 << place[stop]) - (1 << place[x]))
+                arcs[joined] = arcs[x]
+                self.used.append((x, y, joined))
+        kinds: dict[int, int] = {}
+        self.kind = np.array([kinds.setdefault(row, len(kinds)) for row in arcs])
+        width = len(following) // 8 + 1
+        self.rows = np.frombuffer(b"".join(row.to_bytes(width, "little") for row in kinds), np.uint8).reshape(-1, width)
+
+    def has_arc(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Whether token y can be read right behind token x."""
+        state = self.state[x]
+        return (self.rows[self.kind[y], state >> 3] >> (state & 7) & 1).astype(bool)
+
+
 class Automaton:
     """Arcs and text of every token of a vocabulary with word ends."""
 
@@ -64,23 +106,15 @@ class Automaton:
         #: Token of each byte inside a word, then of each byte at a word's end.
         self.symbols = np.array([vocab[c + end] for end in ("", WORD_END) for c in characters])
         spelled = {int(token): (int(token),) for token in self.symbols}
-        # Gadget tables: how a token was joined, and when. Single symbols were always there.
-        self.left, self.right = np.arange(size), np.arange(size)
-        self.born = np.full(size, -1)
-        pairs = np.empty(len(merges), np.int64)
-        for rank, merge in enumerate(merges):
+        joins = {}
+        for merge in merges:
             x, y = merge.split(" ") if isinstance(merge, str) else merge
-            joined = vocab[x + y]
-            pairs[rank] = vocab[x] << 32 | vocab[y]
-            if joined not in spelled:
-                self.left[joined], self.right[joined], self.born[joined] = vocab[x], vocab[y], rank
-                spelled[joined] = spelled[vocab[x]] + spelled[vocab[y]]
-        self.merge_rank = np.argsort(pairs, kind="stable")
-        self.merge_pairs = pairs[self.merge_rank]
+            joins.setdefault(vocab[x + y], (vocab[x], vocab[y]))
+        self.table = ArcTable(self.symbols.tolist(), [(x, y, joined) for joined, (x, y) in joins.items()], size)
+        for x, y, joined in self.table.used:
+            spelled[joined] = spelled[x] + spelled[y]
         self.length = np.ones(size, np.int64)
         self._spell(spelled)
-        self._arc_keys = np.full(1 << 21, -1)  # arcs looked up so far, newest kept
-        self._arc_there = np.zeros(1 << 21, bool)
 
     def _spell(self, spelled: dict[int, tuple[int, ...]]) -> None:
         """A tree of symbol sequences, to find the tokens that begin at a place in a text."""
@@ -96,47 +130,6 @@ class Automaton:
         self.token_of = np.full(len(nodes) + 1, -1)
         self.token_of[list(ends)] = list(ends.values())
 
-    def _rank(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        keys = x << 32 | y
-        at = np.minimum(np.searchsorted(self.merge_pairs, keys), len(self.merge_pairs) - 1)
-        return np.where(self.merge_pairs[at] == keys, self.merge_rank[at], NEVER)
-
-    def _has_arc(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """Whether token y can follow token x: no merge ever joins parts across the border.
-
-        Undoes the merges of both tokens from the last to the first. At each moment one
-        part of x and one of y touch; their own merge would have come first if it ranks
-        before the merges that took those parts into larger ones. Of equal merges the one
-        further left comes first.
-        """
-        there = np.ones(len(x), bool)
-        open_ = np.arange(len(x))
-        x_joins, y_joins = np.full(len(x), NEVER), np.full(len(x), NEVER)
-        while len(open_):
-            rank = self._rank(x, y)
-            crossed = (rank < x_joins) & (rank <= y_joins) & (rank < NEVER)
-            there[open_[crossed]] = False
-            undo_x = self.born[x] > self.born[y]
-            go_on = ~crossed & ((self.born[x] >= 0) | (self.born[y] >= 0))
-            x_joins, y_joins = np.where(undo_x, self.born[x], x_joins), np.where(undo_x, y_joins, self.born[y])
-            x, y = np.where(undo_x, self.right[x], x), np.where(undo_x, y, self.left[y])
-            open_, x, y, x_joins, y_joins = (a[go_on] for a in (open_, x, y, x_joins, y_joins))
-        return there
-
-    def has_arc(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        keys = x << 32 | y
-        at = (keys * 0x9E3779B97F4A7C1 >> 20) & (len(self._arc_keys) - 1)
-        new = np.flatnonzero(self._arc_keys[at] != keys)
-        there = self._arc_there[at]
-        if len(new):
-            there[new] = self._has_arc(x[new], y[new])
-            self._arc_keys[at[new]] = -1  # two new arcs may meet in one entry
-            self._arc_there[at[new]] = there[new]
-            self._arc_keys[at[new]] = keys[new]
-            clash = new[self._arc_there[at[new]] != there[new]]
-            self._arc_keys[at[clash]] = -1
-        return there
-
     def paths(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of every word, back to back, and how many each word has."""
         last = np.full(len(symbols), -1)  # last token of the path up to and with this symbol
@@ -155,7 +148,7 @@ class Automaton:
                 token = self.token_of[node]
                 fits = np.flatnonzero(alive & (token >= 0) & (last[at] < 0))
                 if j:
-                    fits = fits[self.has_arc(before[fits], token[fits])]
+                    fits = fits[self.table.has_arc(before[fits], token[fits])]
                 last[at[fits]] = token[fits]
                 alive &= at + 1 < stop
                 node, at, stop = node[alive], at[alive] + 1, stop[alive]
