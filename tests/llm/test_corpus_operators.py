@@ -185,10 +185,11 @@ def test_wrapped_licence_notices_are_found_once(spark, texts):
               "# (at your option) any later version.")
     narrow = "Licensed under\nthe Apache\nLicense,\nVersion 2.0"
     apart = "Licensed under\n\nthe Apache\n\nLicense,\n\nVersion 2.0"
-    docs = [*texts, f"w1 w2\n\n{header}\n\nw3", f"{header}\n{header}", narrow, apart]
+    lesser = header.replace("program", "library").replace("GNU General", "GNU Lesser General")
+    docs = [*texts, f"w1 w2\n\n{header}\n\nw3", f"{header}\n{header}", narrow, apart, lesser]
     got = sorted((r.doc_id - len(texts), r.paragraph, r.family) for r in licence_scan.find_licences(frame(spark, docs)).collect())
     # The last three lines of the narrow notice hold enough of the template without the first.
-    assert got == [(0, 2, "gpl"), (1, 0, "gpl"), (1, 4, "gpl"), (2, 1, "apache")]
+    assert got == [(0, 2, "gpl"), (1, 0, "gpl"), (1, 4, "gpl"), (2, 1, "apache"), (4, 0, "lgpl")]
 
 
 def test_pattern_spans_and_tagger():
