@@ -45,6 +45,28 @@ def clean_author(c: ColumnOrName) -> Column:
     return F.regexp_replace(no_by, rf"(?U){_WS}+등저\z", "")
 
 
+def credited_people(c: ColumnOrName) -> Column:
+    """Everyone a credit line names, as structs of ``person`` and ``role``, each once.
+
+    Parts are separated by '/'. Words at the end of a part tell the role: with 역 (translated by)
+    it names translators, with 저, 등저, 외 (by, by and others) or none it names authors.
+    """
+    ending = rf"(?U)({_WS}+(등저|저|역|외))+\z"
+
+    def people(part: Column) -> Column:
+        role = F.when(F.regexp_extract(part, ending, 0).contains("역"), "translator").otherwise("author")
+        names = F.transform(F.split(F.regexp_replace(part, ending, ""), ","), ustrip)
+        return F.transform(F.filter(names, lambda name: name != ""),
+                           lambda name: F.struct(name.alias("person"), role.alias("role")))
+
+    return F.array_distinct(F.flatten(F.transform(F.split(_col(c), "/"), lambda part: people(ustrip(part)))))
+
+
+def publisher_name(c: ColumnOrName) -> Column:
+    """A publisher's name without surrounding white space and a leading (주), the sign of a company; '' for null."""
+    return F.coalesce(F.regexp_replace(ustrip(c), rf"(?U)^\(주\){_WS}*", ""), F.lit(""))
+
+
 def coerce_numeric(c: ColumnOrName) -> Column:
     """Read a plain signed decimal number and truncate it toward zero; 0 on any failure.
 
