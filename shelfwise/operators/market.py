@@ -1,8 +1,10 @@
-"""What the market looks like over time: real discounts, publishers' shares, people behind the books."""
+"""What the market looks like: real discounts, publishers' shares, contributors, correlations and popularity."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import clean as C
@@ -79,3 +81,65 @@ def contributors(catalog: DataFrame) -> DataFrame:
     return named.groupBy("by.person", "by.role").agg(
         F.count_distinct("goods_no").alias("n_products"), F.count("*").alias("n_listings"),
         F.min(F.when(F.col("rank") > 0, F.col("rank"))).alias("best_rank"))
+
+
+_PAIR = ["category_id", "measure_a", "measure_b"]
+
+
+def _places(cells: DataFrame, side: str) -> DataFrame:
+    """Twice the distance of each value's place from the middle one, equal values sharing a place.
+
+    Values are counted in blocks of 1,000 first, so that no task orders all values of a shelf.
+    """
+    block = F.col(side) - F.pmod(side, F.lit(1000))
+    values = cells.groupBy(*_PAIR, side).agg(F.sum("n").alias("m")).withColumn("block", block)
+    group = Window.partitionBy(*_PAIR)
+    blocks = values.groupBy(*_PAIR, "block").agg(F.sum("m").alias("size")).select(
+        *_PAIR, "block", (F.sum("size").over(group.orderBy("block")) - F.col("size")).alias("start"),
+        F.sum("size").over(group).alias("total"))
+    upto = F.sum("m").over(Window.partitionBy(*_PAIR, "block").orderBy(side))
+    return values.join(blocks, [*_PAIR, "block"]).select(
+        *_PAIR, side, (2 * (F.col("start") + upto) - F.col("m") - F.col("total")).cast("double").alias(f"place_{side}"))
+
+
+def discount_correlation(catalog: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """How discount, price, popularity and rank go together on every shelf, by Spearman's coefficient.
+
+    Each pair of measures uses the listings in which both are known: above 0, and for the
+    discount both prices. Without two different values of each there is no coefficient.
+    """
+    known = lambda name: F.when(F.col(name) > 0, F.col(name)).cast("long")
+    measures = {"discount_int": F.when((F.col("list_price") > 0) & (F.col("sale_price") > 0), F.col("discount_int")).cast("long"),
+                **{name: known(name) for name in ("rank", "sale_index", "sale_price")}}
+    pairs = F.array(*(F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), measures[a].alias("a"), measures[b].alias("b"))
+                      for a, b in combinations(sorted(measures), 2)))
+    rows = catalog.join(crawl_runs.select("crawl_id", "category_id"), "crawl_id").select("category_id", F.explode(pairs).alias("pair"))
+    # Null values stay here, so that a pair without a single common row is listed too.
+    cells = rows.groupBy("category_id", "pair").agg(F.count("*").alias("n")).select("category_id", "pair.*", "n")
+    both = cells.where("a IS NOT NULL AND b IS NOT NULL")
+    total = lambda x, y: F.sum(F.col("n") * F.col(x) * F.col(y))
+    spread = F.sqrt(total("place_a", "place_a")) * F.sqrt(total("place_b", "place_b"))
+    found = both.join(_places(both, "a"), [*_PAIR, "a"]).join(_places(both, "b"), [*_PAIR, "b"]).groupBy(*_PAIR).agg(
+        F.sum("n").alias("n_rows"), (total("place_a", "place_b") / F.nullif(spread, F.lit(0.0))).alias("correlation"))
+    return cells.select(*_PAIR).distinct().join(found, _PAIR, "left").select(
+        *_PAIR, F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "correlation")
+
+
+def estimated_popularity(catalog: DataFrame, learn_from: Column) -> DataFrame:
+    """The catalogue with an ``estimate`` of each listing's popularity, and missing scores filled in with it.
+
+    Popularity falls with a power of the bestseller rank, fitted on the known scores (above 0)
+    where ``learn_from`` is true; listings without a rank get the typical score. Estimates stay
+    within the scores learned from. ``sale_index_estimated`` marks filled scores. Without any
+    score to learn from, estimates are null and nothing is filled.
+    """
+    score, place = F.ln("sale_index"), F.when(F.col("rank") > 0, F.ln("rank"))
+    fit = catalog.where((F.col("sale_index") > 0) & learn_from).agg(
+        F.regr_slope(score, place).alias("slope"), F.regr_intercept(score, place).alias("start"),
+        F.avg(score).alias("typical"), F.min(score).alias("least"), F.max(score).alias("most")).first()
+    value = {name: F.lit(figure).cast("double") for name, figure in fit.asDict().items()}
+    expected = F.coalesce(value["start"] + value["slope"] * place, value["typical"])
+    estimate = F.when(value["typical"].isNotNull(), F.exp(F.greatest(value["least"], F.least(value["most"], expected))))
+    filled = (F.col("sale_index") <= 0) & F.col("estimate").isNotNull()
+    return (catalog.withColumn("estimate", estimate).withColumn("sale_index_estimated", filled)
+            .withColumn("sale_index", F.when(filled, F.round("estimate").cast("long")).otherwise(F.col("sale_index"))))

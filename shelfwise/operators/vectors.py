@@ -158,7 +158,7 @@ def _cosine_schema() -> T.StructType:
     return T.StructType(fields)
 
 
-def _exact_cosine(q: np.ndarray, r: np.ndarray) -> np.ndarray:
+def exact_cosine(q: np.ndarray, r: np.ndarray) -> np.ndarray:
     """dot(q, r) / (|q| |r|) with every sum taken left to right in double.
 
     A fixed summation order makes the score a function of the two vectors alone, so
@@ -191,7 +191,7 @@ def cosine_kernel(k: int, chunk: int = 64, margin: float = 1e-9):
             kth = -np.partition(-approx, keep - 1, axis=1)[:, keep - 1]
             for r in range(approx.shape[0]):
                 cand = np.flatnonzero(approx[r] >= kth[r] - margin)
-                exact = _exact_cosine(qm[s + r][None, :], im[cand])
+                exact = exact_cosine(qm[s + r][None, :], im[cand])
                 order = np.lexsort((lid[cand], -exact))[:keep]
                 rows_q.extend([s + r] * len(order))
                 rows_i.extend(cand[order].tolist())

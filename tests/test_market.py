@@ -1,16 +1,19 @@
-"""Real discounts, publishers' shares, contributors and unmet requests against plain Python."""
+"""Market reports, recommendations and unmet requests against plain Python."""
 
 import collections
 import datetime
 import random
 import tempfile
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import market
 from shelfwise.operators import retrieval as R
 from shelfwise.operators.catalog import prepare_catalog
+from shelfwise.operators.recommend import recommend_within_limits
 from shelfwise.session import ship_package
 from shelfwise.sources.tables import read_table
 from shelfwise.streaming.requests import answer_unmet_requests
@@ -98,3 +101,63 @@ def test_late_listings_replace_and_withdraw_answers(spark, sf0001):
         assert len(got) == len(expected)
         assert {r.request_id: (r.captured_at, r.listing_id, r.goods_no, r.sale_price) for r in got} == expected
     assert expected
+
+
+def test_correlations_equal_those_of_ranked_values(spark):
+    draw = random.Random(5)
+    one = lambda k: (f"c{k % 4}", draw.randrange(-3, 40), draw.randrange(30), draw.randrange(5000), draw.choice([0, 900, 1900, 99000]), 1000)
+    rows = [one(k) for k in range(400)] + [("c4", 5, 0, 0, 100, 100), ("c9", 1, 1, 1, 1, 1)]
+    catalog = spark.createDataFrame(rows, "crawl_id string, discount_int int, rank int, sale_index long, sale_price long, list_price long")
+    runs = spark.createDataFrame([("c0", "x"), ("c1", "x"), ("c2", "y"), ("c3", "y"), ("c4", "z")], "crawl_id string, category_id string")
+    got = {tuple(r)[:3]: (r.n_rows, r.correlation) for r in market.discount_correlation(catalog, runs).collect()}
+    frame = pd.DataFrame(rows, columns=catalog.columns).merge(runs.toPandas())
+    frame["discount_int"] = frame.discount_int.where((frame.sale_price > 0) & (frame.list_price > 0))
+    for name in ("rank", "sale_index", "sale_price"):
+        frame[name] = frame[name].where(frame[name] > 0)
+    assert len(got) == 18
+    for (shelf, a, b), (n, correlation) in got.items():
+        both = frame[frame.category_id == shelf][[a, b]].dropna()
+        expected = both.rank().corr().iloc[0, 1] if len(both) > 1 else None
+        assert a < b and n == len(both)
+        assert correlation == (None if expected is None or pd.isna(expected) else pytest.approx(expected))
+
+
+def test_popularity_estimates_ignore_the_scores_set_aside(spark, sf001):
+    catalog = prepare_catalog(read_table(spark, sf001, "book_listings")).select("listing_id", "rank", "sale_index")
+    aside = F.col("listing_id") % 5 == 0
+    changed = catalog.withColumn("sale_index", F.when(aside & (F.col("sale_index") > 0), 7).otherwise(F.col("sale_index")))
+    first, second = (market.estimated_popularity(rows, ~aside).toPandas().set_index("listing_id") for rows in (catalog, changed))
+    assert np.allclose(first.estimate, second.estimate.loc[first.index]) and (first.estimate > 0).all() and (first.sale_index > 0).all()
+    known = first[~first.sale_index_estimated]
+    judged, learned = known[known.index % 5 == 0], known[known.index % 5 != 0]
+    error = lambda estimate: np.abs(np.log(estimate) - np.log(judged.sale_index)).mean()
+    assert error(judged.estimate) <= 0.6 * error(learned.sale_index.median())
+    nothing = market.estimated_popularity(catalog.withColumn("sale_index", F.lit(0).cast("long")), ~aside)
+    assert nothing.where("estimate IS NOT NULL OR sale_index_estimated").count() == 0
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+def test_recommendations_keep_the_limits_and_miss_no_product(spark, broadcast_rows):
+    ship_package(spark)
+    draw = np.random.default_rng(2)
+    vector = lambda: [float(x) for x in draw.integers(-3, 4, 4)]
+    products = [(str(k), vector(), int(draw.integers(0, 9)), int(draw.integers(0, 9))) for k in range(120)]
+    products = [p for p in products if any(p[1])] + [("x2", [1.0, 2.0, 0.0, 0.0], 5, 5), ("x10", [1.0, 2.0, 0.0, 0.0], 5, 5)]
+    wishes = [(k, *(None if draw.random() < 0.5 else int(draw.integers(low, high)) for low, high in [(0, 5), (4, 9), (0, 5), (4, 9)]), None, None, None)
+              for k in range(40)] + [(40, 5, 5, 5, 5, None, None, None)]
+    asked = [(k, vector()) for k in range(40)] + [(40, [1.0, 2.0, 0.0, 0.0])]
+    conditions = spark.createDataFrame(wishes, "request_id long, min_price long, max_price long, min_sale_index long, max_sale_index long, "
+                                               "sort_by string, sort_order string, keywords string")
+    got = recommend_within_limits(conditions, spark.createDataFrame(asked, "request_id long, embedding array<float>"),
+                                  spark.createDataFrame(products, "goods_no string, embedding array<float>, sale_price long, sale_index long"),
+                                  dim=4, broadcast_rows=broadcast_rows).collect()
+    expected = {}
+    for (k, low, high, least, most, *_), (_, wanted) in zip(wishes, asked):
+        fits = lambda value, a, b: (a is None or value >= a) and (b is None or value <= b)
+        cosine = lambda v: round(float(np.dot(v, wanted) / np.linalg.norm(v) / np.linalg.norm(wanted)), 9)
+        close = sorted((-cosine(v), name) for name, v, price, index in products if any(wanted) and fits(price, low, high) and fits(index, least, most))
+        expected |= {(k, n + 1): hit for n, hit in enumerate([hit for hit in close if hit[0] <= -0.2][:5])}
+    assert len(got) == len(expected)
+    assert {(r.request_id, r.position): -round(r.similarity, 9) for r in got} == {key: hit[0] for key, hit in expected.items()}
+    # Of equally similar products the one whose number comes first as text.
+    assert [r.goods_no for r in sorted(got) if r.request_id == 40][:2] == [expected[40, 1][1], expected[40, 2][1]]
