@@ -178,6 +178,16 @@ def test_licence_notices_are_named(spark, texts):
     assert got == {(len(texts), 1, "mit"), (len(texts) + 1, 0, "apache")}
 
 
+def test_related_licences_are_told_apart(spark, texts):
+    header = ("This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} Public\n"
+              "License as published by the Free Software Foundation; either\nversion 3 of the License, or any later version.")
+    kinds = {"lgpl": ("library", "Lesser General"), "agpl": ("program", "Affero General"), "gpl": ("program", "General")}
+    docs = [*texts, *(header.format(*names) for names in kinds.values()), "w1 w2\nReleased under the ISC License"]
+    got = [(r.doc_id - len(texts), r.family) for r in licence_scan.find_licences(frame(spark, docs)).collect()]
+    assert sorted(got) == [*enumerate(kinds), (3, "isc")]
+    assert licence_scan.find_licences(frame(spark, ["x"]).limit(0)).count() == 0
+
+
 def test_wrapped_licence_notices_are_found_once(spark, texts):
     header = ("# This program is free software: you can redistribute it and/or modify\n"
               "# it under the terms of the GNU General Public License as published by\n"
