@@ -16,7 +16,7 @@ from shelfwise.llm import (
     bpe_automaton, decontamination, jaccard_join, licence_scan, pii_tagger, quality_classifier,
     quality_forest, sharding, suffix_dedup, warc_bundles,
 )
-from shelfwise.llm.storage import sampled
+from shelfwise.llm.storage import DROP_SHUFFLES, sampled, stored
 from shelfwise.llm.text_stats import text_statistics
 from shelfwise.session import ship_package
 
@@ -75,6 +75,16 @@ def test_one_row_of_each_group_of_copies_stays(spark, texts):
         [(3, one), (None, other), (8, third), (8, texts[15]), (9, ""), (10, None)])
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {path for path in disk.getAllFiles().mkString("|").split("|") if "/shuffle_" in path}
+    before, setting = files(), spark.conf.get(DROP_SHUFFLES)
+    kept = stored(spark.range(1000).repartition(3, "id"), "numbers")
+    assert files() <= before
+    assert kept.count() == 1000
+    assert spark.conf.get(DROP_SHUFFLES) == setting
+
+
 def test_cells_lose_no_pair():
     draw = np.random.default_rng(1)
     sets = [np.unique(draw.integers(0, 10 ** 9, 40).astype(np.uint64)) for _ in range(700)]
