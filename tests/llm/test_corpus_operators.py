@@ -75,6 +75,13 @@ def test_one_row_of_each_group_of_copies_stays(spark, texts):
         [(3, one), (None, other), (8, third), (8, texts[15]), (9, ""), (10, None)])
 
 
+def test_a_common_shingle_alone_makes_no_region(spark):
+    """Sixty sets share one shingle, but only the two of each pair share enough to be linked."""
+    rows = [(0, k, 100) for k in range(60)] + [(1000 * (k // 2 + 1) + n, k, 100) for k in range(60) for n in range(38)]
+    regions = jaccard_join._regions(spark.createDataFrame(rows, "shingle long, print long, size int"))
+    assert sorted((r.node, r.component) for r in regions.collect()) == [(k, k // 2 * 2) for k in range(60)]
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     files = lambda: {path for path in disk.getAllFiles().mkString("|").split("|") if "/shuffle_" in path}
