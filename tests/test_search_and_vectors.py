@@ -1,12 +1,14 @@
 """Condition search (single and batched), cosine search against NumPy, collection upkeep."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import retrieval as R
 from shelfwise.operators import search as S
 from shelfwise.operators import vectors as V
+from shelfwise.operators.blocked import blocked_candidates
 from shelfwise.operators.catalog import prepare_catalog
 from shelfwise.schema import TABLES
 
@@ -111,6 +113,34 @@ def test_cosine_top_k_matches_numpy(spark, broadcast_rows):
     assert all(r.similarity >= 0.5 for r in floor)
 
 
+def test_cosine_search_compares_only_vectors_and_few_of_equal_ones(spark, monkeypatch):
+    """Titles are not copied with the vectors, and of 40 equal records the first 5 are compared."""
+    seen = {}
+
+    def watched(queries, items, *rest, **options):
+        seen.update(columns=set(items.columns), rows=items.count())
+        return blocked_candidates(queries, items, *rest, **options)
+
+    monkeypatch.setattr(V, "blocked_candidates", watched)
+    meta = ("t", "", "", "", 0, 0, 0, 0, "")
+    index = spark.createDataFrame([(f"book_{i}", i, "t", [1.0, 2.0] if i < 40 else [2.0, float(i)], meta, None) for i in range(50)],
+                                  TABLES["vector_index"])
+    asked = spark.createDataFrame([(1, [1.0, 2.0])], "request_id long, embedding array<float>")
+    assert [r.listing_id for r in V.cosine_top_k(asked, index, 5, 2).orderBy("position").collect()] == [0, 1, 2, 3, 4]
+    assert seen == {"columns": {"row", "listing_id", "embedding"}, "rows": 15}
+
+
+def test_cosine_kernel_finds_the_best_over_several_tiles():
+    draw = np.random.default_rng(5)
+    held, asked = draw.normal(size=(3000, 16)).astype(np.float32), draw.normal(size=(70, 16)).astype(np.float32)
+    records = pd.DataFrame({"row": np.arange(3000), "listing_id": np.arange(3000), "embedding": list(held)})
+    queries = pd.DataFrame({"qkey": [bytes([n]) for n in range(70)], "embedding": list(asked)})
+    got = V.cosine_kernel(5, queries=32, records=700)(queries, records)
+    for n in range(70):
+        exact = V.exact_cosine(asked[n].astype(np.float64)[None, :], held.astype(np.float64))
+        assert got[got.qkey == bytes([n])].listing_id.tolist() == np.argsort(-exact, kind="stable")[:5].tolist()
+
+
 def test_upsert_is_idempotent_and_status(spark):
     meta = ("t", "", "", "", 0, 0, 0, 0, "")
     schema = TABLES["vector_index"]
