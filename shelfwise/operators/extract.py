@@ -221,7 +221,17 @@ _NO_ITEM = {f: None for f in ["goods_no"] + RAW_ITEM_FIELDS}
 _NO_PAGE = {"n_li": None, "end_title": None, "page_links": None, "layout": None}
 
 
+#: Parsed rows that a worker gathers before it hands them on, whatever the number of pages it was given.
+PORTION_ROWS = 2000
+
+
 def _parse_batches(layouts: Sequence[Layout]):
+    def frame(rows: list[dict]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=[f.name for f in PARSED_SCHEMA.fields])
+        for name in ("page_no", "item_no", "n_li"):
+            out[name] = out[name].astype("Int32")
+        return out
+
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows: list[dict] = []
@@ -232,11 +242,11 @@ def _parse_batches(layouts: Sequence[Layout]):
                 rows.append({**base, **_NO_ITEM, "item_no": 0, **page})
                 for it in items:
                     rows.append({**base, **_NO_PAGE, **it})
-            out = pd.DataFrame(rows, columns=[f.name for f in PARSED_SCHEMA.fields])
-            out["page_no"] = out["page_no"].astype("Int32")
-            out["item_no"] = out["item_no"].astype("Int32")
-            out["n_li"] = out["n_li"].astype("Int32")
-            yield out
+                if len(rows) >= PORTION_ROWS:
+                    yield frame(rows)
+                    rows = []
+            if rows:
+                yield frame(rows)
     return parse
 
 

@@ -2,6 +2,8 @@
 
 import datetime
 
+import pandas as pd
+
 from shelfwise.operators import extract as X
 from shelfwise.schema import TABLES
 
@@ -101,3 +103,12 @@ def test_crawl_health(spark):
     assert (a.n_refetched_pages, a.n_late_pages, a.total_pages, a.first_empty_page) == (1, 2, 5, 4)
     assert (a.n_kept_pages, a.n_kept_items) == (2, 4)
     assert (c.category_id, c.n_failed_pages, c.total_pages, c.n_kept_pages, c.n_kept_items) == (None, 1, None, 0, 0)
+
+
+def test_parsed_rows_are_handed_on_in_portions():
+    """A worker that is given many pages at once never holds all their rows."""
+    page = '<ul id="yesBestList">' + '<li data-goods-no="7"><a class="gd_name">Book</a></li>' * 100 + "</ul>"
+    pages = pd.DataFrame({"crawl_id": "c", "page_no": range(1, 101), "fetched_at": pd.Timestamp("2024-01-01"), "html": page})
+    sizes = [len(part) for part in X._parse_batches((X.SHOP_LAYOUT,))(iter([pages]))]
+    assert sum(sizes) == 100 * 101
+    assert max(sizes) < X.PORTION_ROWS + 101
