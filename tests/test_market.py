@@ -10,8 +10,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import market
+from shelfwise.operators import market, recommend
 from shelfwise.operators import retrieval as R
+from shelfwise.operators.blocked import block_count, blocked_candidates
 from shelfwise.operators.catalog import prepare_catalog
 from shelfwise.operators.recommend import recommend_within_limits
 from shelfwise.session import ship_package
@@ -161,3 +162,22 @@ def test_recommendations_keep_the_limits_and_miss_no_product(spark, broadcast_ro
     assert {(r.request_id, r.position): -round(r.similarity, 9) for r in got} == {key: hit[0] for key, hit in expected.items()}
     # Of equally similar products the one whose number comes first as text.
     assert [r.goods_no for r in sorted(got) if r.request_id == 40][:2] == [expected[40, 1][1], expected[40, 2][1]]
+
+
+def test_products_are_copied_for_few_large_blocks_of_wishes(spark, monkeypatch):
+    ship_package(spark)
+    copies = []
+
+    def watched(wishes, products, wish, product, kernel, schema, query_rows=4096, *rest, **options):
+        copies.append(block_count(1_000_000, query_rows))
+        return blocked_candidates(wishes, products, wish, product, kernel, schema, query_rows, *rest, **options)
+
+    monkeypatch.setattr(recommend, "blocked_candidates", watched)
+    conditions = spark.createDataFrame([(1, None, None, None, None, None, None, None)],
+                                       "request_id long, min_price long, max_price long, min_sale_index long, max_sale_index long, "
+                                       "sort_by string, sort_order string, keywords string")
+    got = recommend_within_limits(conditions, spark.createDataFrame([(1, [1.0, 0.0])], "request_id long, embedding array<float>"),
+                                  spark.createDataFrame([("a", [1.0, 0.0], 5, 5)], "goods_no string, embedding array<float>, sale_price long, sale_index long"),
+                                  dim=2, broadcast_rows=0)
+    assert [r.goods_no for r in got.collect()] == ["a"]
+    assert copies == [10]
