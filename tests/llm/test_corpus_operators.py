@@ -219,6 +219,18 @@ def test_wrapped_licence_notices_are_found_once(spark, texts):
     assert got == [(0, 2, "gpl"), (1, 0, "gpl"), (1, 4, "gpl"), (2, 1, "apache"), (4, 0, "lgpl")]
 
 
+def test_licence_classifier_sees_every_plain_line(spark, monkeypatch):
+    """All lines without a notice train or calibrate the classifier, however many there are."""
+    seen = []
+    train, predict = licence_scan._model, licence_scan._predicted
+    monkeypatch.setattr(licence_scan, "_model", lambda rows: seen.append(rows.where("label = 0").count()) or train(rows))
+    monkeypatch.setattr(licence_scan, "_predicted", lambda model, rows: seen.append(rows.count()) or predict(model, rows))
+    docs = ["\n".join(f"w{k} w{n}" for n in range(400)) for k in range(20)]
+    found = licence_scan.find_licences(frame(spark, [*docs, "Released under the MIT License"]))
+    assert [(r.doc_id, r.family) for r in found.collect()] == [(20, "mit")]
+    assert seen[0] + seen[1] == 20 * 400 and min(seen[:2]) > 3000
+
+
 def test_pattern_spans_and_tagger():
     # Invented addresses and numbers.
     text = "é a.b@mail.example.com, 10.0.0.256 10.0.0.25 card 4111 1111 1111 1111 +1 (836) 555-9331"
