@@ -114,7 +114,7 @@ def test_cosine_top_k_matches_numpy(spark, broadcast_rows):
 
 
 def test_cosine_search_compares_only_vectors_and_few_of_equal_ones(spark, monkeypatch):
-    """Titles are not copied with the vectors, and of 40 equal records the first 5 are compared."""
+    """Titles are not copied with the vectors, and of 40 equal records the first is compared."""
     seen = {}
 
     def watched(queries, items, *rest, **options):
@@ -127,7 +127,7 @@ def test_cosine_search_compares_only_vectors_and_few_of_equal_ones(spark, monkey
                                   TABLES["vector_index"])
     asked = spark.createDataFrame([(1, [1.0, 2.0])], "request_id long, embedding array<float>")
     assert [r.listing_id for r in V.cosine_top_k(asked, index, 5, 2).orderBy("position").collect()] == [0, 1, 2, 3, 4]
-    assert seen == {"columns": {"row", "listing_id", "embedding"}, "rows": 15}
+    assert seen == {"columns": {"row", "listing_id", "embedding"}, "rows": 11}
 
 
 def test_cosine_kernel_finds_the_best_over_several_tiles():
