@@ -4,11 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.operators import retrieval as R
 from shelfwise.operators import search as S
 from shelfwise.operators import vectors as V
-from shelfwise.operators.blocked import blocked_candidates
+from shelfwise.operators.blocked import blocked_candidates, keep_top_k
 from shelfwise.operators.catalog import prepare_catalog
 from shelfwise.schema import TABLES
 
@@ -130,6 +131,32 @@ def test_cosine_search_compares_only_vectors_and_few_of_equal_ones(spark, monkey
     assert seen == {"columns": {"row", "listing_id", "embedding"}, "rows": 11}
 
 
+def test_cosine_search_ranks_few_candidates_of_many_small_partitions(spark, monkeypatch):
+    """Each task adds k candidates per request, so 200 small partitions are read by few tasks."""
+    counted = []
+
+    def watched(candidates, *rest, **options):
+        counted.append(candidates.count())
+        return keep_top_k(candidates, *rest, **options)
+
+    monkeypatch.setattr(V, "keep_top_k", watched)
+    monkeypatch.setattr(V, "materialize", lambda rows: rows.repartition(200).localCheckpoint())
+    meta = ("t", "", "", "", 0, 0, 0, 0, "")
+    index = spark.createDataFrame([(f"book_{i}", i, "t", [1.0, float(i)], meta, None) for i in range(1000)], TABLES["vector_index"])
+    asked = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "request_id long, embedding array<float>")
+    assert V.cosine_top_k(asked, index, 5, 2).count() == 100
+    assert counted[0] <= 20 * 5 * max(16, spark.sparkContext.defaultParallelism)
+
+
+def test_small_block_joins_deal_queries_and_keep_items_together(spark):
+    """More blocks of items would each add k candidates per query."""
+    schema = T.StructType().add("q", "long").add("n", "long")
+    one_cell = lambda q, it: pd.DataFrame({"q": q["q"], "n": len(it)})
+    queries, items = spark.range(3000).toDF("q"), spark.range(5000).toDF("i")
+    cells = blocked_candidates(queries, items, "q", "i", one_cell, schema).collect()
+    assert sorted(row.q for row in cells) == list(range(3000)) and {row.n for row in cells} == {5000}
+
+
 def test_cosine_kernel_finds_the_best_over_several_tiles():
     draw = np.random.default_rng(5)
     held, asked = draw.normal(size=(3000, 16)).astype(np.float32), draw.normal(size=(70, 16)).astype(np.float32)
