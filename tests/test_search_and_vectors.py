@@ -79,6 +79,32 @@ def _vec(rng, d=8):
     return [float(x) for x in rng.normal(size=d)]
 
 
+def test_condition_searches_hold_a_small_portion_of_the_catalogue(spark, monkeypatch):
+    """A task's memory follows the portion it searches at a time, not its share of the catalogue."""
+    real = R.condition_kernel
+
+    def watched(k, *fields):
+        search = real(k, *fields)
+
+        def run(conditions, items):
+            assert len(items) <= 30_000
+            return search(conditions, items)
+
+        return run
+
+    monkeypatch.setattr(R, "condition_kernel", watched)
+    rows = 40_000 * spark.sparkContext.defaultParallelism
+    text = {name: F.lit("t") for name in ("title", "author", "publisher", "pub_date", "link", "title_norm", "author_norm",
+                                          "subtitle_norm", "goods_no")}
+    whole = {name: F.col("listing_id") for name in ("sale_price", "list_price", "sale_index")}
+    cat = spark.range(rows).toDF("listing_id").withColumns(
+        {**text, **whole, "rank": F.lit(1), "discount_int": F.lit(0), "captured_at": F.timestamp_seconds("listing_id")})
+    wish = "min_price long, max_price long, min_sale_index long, max_sale_index long, sort_by string, sort_order string, keywords string"
+    conds = spark.createDataFrame([(1, 5, None, None, None, None, None, None)], f"request_id long, {wish}")
+    assert [r.listing_id for r in R.batch_condition_search(cat, conds).orderBy("position").collect()] == [5, 6, 7, 8, 9]
+    assert R.earliest_matches(cat, R.condition_keys(conds)).first().listing_id == 5
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_cosine_top_k_matches_numpy(spark, broadcast_rows):
     rng = np.random.default_rng(7)
