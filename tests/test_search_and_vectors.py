@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -183,6 +184,30 @@ def test_small_block_joins_deal_queries_and_keep_items_together(spark):
     assert sorted(row.q for row in cells) == list(range(3000)) and {row.n for row in cells} == {5000}
 
 
+def test_block_joins_deal_each_cell_to_a_task_of_its_own(spark):
+    """Two of the large cells in one task would double the time of the whole join."""
+    schema = T.StructType().add("task", "long")
+    where = lambda q, it: pd.DataFrame({"task": [TaskContext.get().partitionId()]})
+    queries, items = spark.range(1600).toDF("q"), spark.range(200).toDF("i")
+    tasks = [row.task for row in blocked_candidates(queries, items, "q", "i", where, schema, 100, 100).collect()]
+    assert len(tasks) == len(set(tasks)) == 32
+
+
+def test_many_items_are_scanned_by_several_tasks_a_core(spark):
+    schema = T.StructType().add("q", "long").add("i", "long")
+    first = lambda q, it: pd.DataFrame({"q": q["q"], "i": it["i"].min()})
+    queries, items = spark.range(1).toDF("q"), spark.range(0, 6_000_000, 1, 60).toDF("i")
+    found = blocked_candidates(queries, items, "q", "i", first, schema, n_items=6_000_000, order=[("i", True)], k=1, broadcast_rows=10)
+    assert found.count() == max(16, min(60, 4 * spark.sparkContext.defaultParallelism))
+    assert found.agg(F.min("i")).first()[0] == 0
+
+
+def test_equal_vectors_alone_share_a_key(spark):
+    rows = [(i, [float(i // 2), 1.0, -2.5]) for i in range(2000)] + [(5000, [1.0, 0.0, -2.5]), (5001, [1.0, -2.5])]
+    keys = spark.createDataFrame(rows, "i long, v array<float>").select("i", "v", V.vector_key("v").alias("k")).toPandas()
+    assert keys.k.nunique() == 1002 and (keys[keys.i < 2000].groupby("k").size() == 2).all() and set(keys.k.map(len)) == {16}
+
+
 def test_cosine_kernel_finds_the_best_over_several_tiles():
     draw = np.random.default_rng(5)
     held, asked = draw.normal(size=(3000, 16)).astype(np.float32), draw.normal(size=(70, 16)).astype(np.float32)
