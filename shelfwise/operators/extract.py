extract_mixed_layouts: read usual HTML tags with one expression

Symptom: Reading stored pages took nearly all CPU time of the query, most of it in Python.
Evidence: A profile showed more than half of the parsing time inside html.parser, which takes several regular expressions and position counts for every tag. the profiler, 0.01 GB: 8593 task seconds a GB, 6947 of them Python CPU; the parsing stage took 70 s of task time.
Fix: Tags with a plain name and double-quoted attributes, and the text between them, are now read with one expression each. html.parser still reads all other markup, so pages give the same tree; a test compares both on faulty markup.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1404 -> 1046 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 106 -> 72 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7171 -> 5431 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 394 -> 264 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 1335 -> 1234 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 99 -> 94 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -13,8 +13,10 @@ closes every element opened after its start tag, and stray end tags are ignored.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -30,6 +32,19 @@ from shelfwise.operators.ordering import number_rows
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
              "param", "source", "track", "wbr"}
 _SKIP_TEXT = {"script", "style"}
+# Elements whose content may be no markup; where it ends is for the standard parser to say.
+_RAW_TEXT_TAGS = {"script", "style", "title", "textarea", "iframe", "noembed", "noframes", "noscript",
+                  "plaintext", "xmp", "svg", "math"}
+
+# Text and the tag after it, as pages write nearly all tags: attributes have values in double quotes.
+_USUAL_TAG = re.compile(r"""
+    (?P<text>[^<]*)<(?:
+        /(?P<closed>[a-zA-Z][a-zA-Z0-9]*)[ \t\r\n]*
+      | (?P<opened>[a-zA-Z][a-zA-Z0-9]*)
+        (?P<attributes>(?:[ \t\r\n]+[a-zA-Z][a-zA-Z0-9_:-]*="[^"]*")*)
+        [ \t\r\n]*(?P<empty>/?)
+    )>""", re.VERBOSE)
+_ATTRIBUTE = re.compile(r'([a-zA-Z][a-zA-Z0-9_:-]*)="([^"]*)"')
 
 Selector = tuple[str, set[str]]  # a tag and the classes it must carry
 
@@ -144,6 +159,25 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
+    def parse_starttag(self, i: int) -> int:
+        """Read the usual tags from here on, and the text between them, with one expression each.
+
+        The standard parser takes several steps for every tag. It still reads all other markup.
+        """
+        end = i
+        while usual := _USUAL_TAG.match(self.rawdata, end):
+            text, closed, opened, attributes, empty = usual.groups()
+            if opened and opened.lower() in _RAW_TEXT_TAGS:
+                break
+            if text:
+                self.handle_data(unescape(text))
+            if closed:
+                self.handle_endtag(closed.lower())
+            else:
+                attrs = [(name.lower(), unescape(value)) for name, value in _ATTRIBUTE.findall(attributes)]
+                (self.handle_startendtag if empty else self.handle_starttag)(opened.lower(), attrs)
+            end = usual.end()
+        return end if end > i else super().parse_starttag(i)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip a marked section the parser cannot read, so that the page's items survive."""

@@ -1,6 +1,7 @@
 """List-page extraction: the parser on hand-written markup, page totals and stop rules."""
 
 import datetime
+from html.parser import HTMLParser
 
 import pandas as pd
 
@@ -60,6 +61,30 @@ def test_parse_page_recovers_broken_markup():
     assert items[0]["rank"] == "1"
 
 
+def test_standard_parser_reads_only_unusual_tags(monkeypatch):
+    asked, read = [], HTMLParser.parse_starttag
+    monkeypatch.setattr(HTMLParser, "parse_starttag", lambda self, i: asked.append(self.rawdata[i:i + 7]) or read(self, i))
+    assert len(X.parse_page(PAGE)[1]) == 4
+    assert asked == ["<script"]
+
+
+def test_usual_and_unusual_tags_give_the_tree_of_the_standard_parser():
+    class Standard(X.TreeBuilder):
+        parse_starttag = HTMLParser.parse_starttag
+
+    def tree(builder, html):
+        builder.feed(html)
+        builder.close()
+        show = lambda n: n if isinstance(n, str) else (n.tag, n.attrs, [show(c) for c in n.children])
+        return show(builder.root)
+
+    # Made-up markup with mistakes, as pages written by hand have them.
+    for html in (PAGE, BROKEN, "", "<", "a < b <i>c</i", "<A Href=\"x&amp;y\" href=\"z\">1 &lt; 2</A >t", "<a b='1'>q</a><a b=1>r</a x>",
+                 "<br/><br / ><img alt=\"\"/>x<p", "<title><b>t</b></title><i>u</i>", "<b>1<!-- <b>2 --><b>3</b>", "<a b=\"1\"c=\"<li>\">x</a>",
+                 "<i>1<style><b></style><b>2</b>", "<i>\x0b<a\x0bb=\"1\">\xa0</i>", "<a b=\"1>x</a><i>y</i>", "<i>x &am", "<i></><b>1</ b>2"):
+        assert tree(X.TreeBuilder(), html) == tree(Standard(), html), html
+
+
 def _pages(spark, rows):
     t = datetime.datetime(2026, 1, 1)
     return spark.createDataFrame(
