@@ -14,6 +14,7 @@ closes every element opened after its start tag, and stray end tags are ignored.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
@@ -46,6 +47,8 @@ _USUAL_TAG = re.compile(r"""
     )>""", re.VERBOSE)
 _ATTRIBUTE = re.compile(r'([a-zA-Z][a-zA-Z0-9_:-]*)="([^"]*)"')
 
+_NO_CLASSES: frozenset[str] = frozenset()
+
 Selector = tuple[str, set[str]]  # a tag and the classes it must carry
 
 
@@ -86,19 +89,21 @@ SHOP_LAYOUT = Layout(
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "classes", "children", "parent")
+    __slots__ = ("tag", "attrs", "classes", "children", "parent", "item")
 
     def __init__(self, tag: str, attrs: dict[str, str], parent: Node | None):
         self.tag = tag
         self.attrs = attrs
-        self.classes = set((attrs.get("class") or "").split())
+        self.classes = frozenset(attrs["class"].split()) if "class" in attrs else _NO_CLASSES
         self.children: list[Node | str] = []
         self.parent = parent
+        # The closest li around this element.
+        self.item: Node | None = parent if parent is None or parent.tag == "li" else parent.item
 
-    def matches(self, sel: tuple[str, set[str]]) -> bool:
+    def matches(self, sel: Selector) -> bool:
         return self.tag == sel[0] and sel[1] <= self.classes
 
-    def has_ancestor(self, sel: tuple[str, set[str]]) -> bool:
+    def has_ancestor(self, sel: Selector) -> bool:
         p = self.parent
         while p is not None:
             if p.matches(sel):
@@ -106,13 +111,12 @@ class Node:
             p = p.parent
         return False
 
-    def walk(self) -> Iterator[Node]:
-        """Descendant elements in document order (excluding self)."""
-        stack = list(reversed([c for c in self.children if isinstance(c, Node)]))
-        while stack:
-            n = stack.pop()
-            yield n
-            stack.extend(reversed([c for c in n.children if isinstance(c, Node)]))
+    def item_of(self, lst: Node) -> Node | None:
+        """The li child of ``lst`` that this element stands in."""
+        li = self.item
+        while li is not None and li.parent is not lst:
+            li = li.item
+        return li
 
     def text(self) -> str:
         out: list[str] = []
@@ -127,10 +131,23 @@ class Node:
 
 
 class TreeBuilder(HTMLParser):
+    """Builds the tree of a page and lists its elements by tag, in document order."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Node("#root", {}, None)
         self.stack = [self.root]
+        self.by_tag: defaultdict[str, list[Node]] = defaultdict(list)
+
+    def add(self, tag: str, attrs: list[tuple[str, str | None]]) -> Node:
+        node = Node(tag, {k: (v or "") for k, v in attrs}, self.stack[-1])
+        self.stack[-1].children.append(node)
+        self.by_tag[tag].append(node)
+        return node
+
+    def select(self, sel: Selector, inside: Selector | None = None) -> Iterator[Node]:
+        """Elements that match ``sel``, if given only those within one that matches ``inside``."""
+        return (n for n in self.by_tag[sel[0]] if n.matches(sel) and (inside is None or n.has_ancestor(inside)))
 
     def handle_starttag(self, tag, attrs):
         if tag == "li":
@@ -141,14 +158,12 @@ class TreeBuilder(HTMLParser):
                     break
                 if t in ("ul", "ol"):
                     break
-        node = Node(tag, {k: (v or "") for k, v in attrs}, self.stack[-1])
-        self.stack[-1].children.append(node)
+        node = self.add(tag, attrs)
         if tag not in VOID_TAGS:
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
-        node = Node(tag, {k: (v or "") for k, v in attrs}, self.stack[-1])
-        self.stack[-1].children.append(node)
+        self.add(tag, attrs)
 
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
@@ -188,28 +203,22 @@ class TreeBuilder(HTMLParser):
             return end + 1 if end >= 0 else len(self.rawdata)
 
 
-def _first(nodes: list[Node], anc: tuple[str, set[str]] | None, sel: tuple[str, set[str]]) -> Node | None:
-    for n in nodes:
-        if n.matches(sel) and (anc is None or n.has_ancestor(anc)):
-            return n
-    return None
-
-
-def _read_list(root: Node, layout: Layout) -> tuple[int, int, list[dict]]:
+def _read_list(page: TreeBuilder, layout: Layout) -> tuple[int, int, list[dict]]:
     """How well ``layout`` fits (0: not at all), the size of its list, and the raw item fields."""
-    lst = next((n for n in root.walk() if n.tag == "ul" and n.attrs.get("id") == layout.list_id), None)
-    lis = [c for c in lst.children if isinstance(c, Node) and c.tag == "li"] if lst is not None else []
-    items, fit = [], int(lst is not None and not lis)
-    for no, li in enumerate(lis, start=1):
-        item = {"item_no": no, "goods_no": (li.attrs.get(layout.number) or "").strip()}
-        inside = list(li.walk())
-        for field, (anc, sel) in layout.fields.items():
-            hit = _first(inside, anc, sel)
-            item[field] = None if hit is None else hit.text().strip()
-            fit += hit is not None
-        fit += layout.number in li.attrs
-        items.append(item)
-    return fit, len(lis), items
+    lst = next((n for n in page.by_tag["ul"] if n.attrs.get("id") == layout.list_id), None)
+    if lst is None:
+        return 0, 0, []
+    lis = [c for c in lst.children if isinstance(c, Node) and c.tag == "li"]
+    items = {li: {"item_no": no, "goods_no": (li.attrs.get(layout.number) or "").strip(), **dict.fromkeys(layout.fields)}
+             for no, li in enumerate(lis, start=1)}
+    fit = sum(layout.number in li.attrs for li in lis) if lis else 1
+    for field, (anc, sel) in layout.fields.items():
+        for hit in page.select(sel, anc):
+            item = items.get(hit.item_of(lst))
+            if item is not None and item[field] is None:
+                item[field] = hit.text().strip()
+                fit += 1
+    return fit, len(lis), list(items.values())
 
 
 def parse_page(html: str, layouts: Sequence[Layout] = (SHOP_LAYOUT,)) -> tuple[dict, list[dict]]:
@@ -221,21 +230,12 @@ def parse_page(html: str, layouts: Sequence[Layout] = (SHOP_LAYOUT,)) -> tuple[d
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    root = builder.root
-    found = [_read_list(root, layout) for layout in layouts]
+    found = [_read_list(builder, layout) for layout in layouts]
     best = max(range(len(layouts)), key=lambda k: found[k][0])
     layout, (fit, n_li, items) = layouts[best], found[best]
-    end_title, links = None, []
-    pagers = [n for n in root.walk() if n.matches(layout.pager)]
-    end = next((n for p in pagers for n in p.walk() if n.matches(layout.pager_end)), None)
-    if end is not None and end.attrs.get("title"):
-        end_title = end.attrs["title"]
-    seen: set[int] = set()
-    for p in pagers:
-        for n in p.walk():
-            if n.matches(layout.pager_link) and id(n) not in seen:
-                seen.add(id(n))
-                links.append(n.text().strip())
+    end = next(builder.select(layout.pager_end, layout.pager), None)
+    end_title = end.attrs.get("title") or None if end is not None else None
+    links = [n.text().strip() for n in builder.select(layout.pager_link, layout.pager)]
     page = {"layout": layout.name if fit else None, "n_li": n_li, "end_title": end_title, "page_links": links}
     return page, items if fit else []
 

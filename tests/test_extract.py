@@ -85,6 +85,25 @@ def test_usual_and_unusual_tags_give_the_tree_of_the_standard_parser():
         assert tree(X.TreeBuilder(), html) == tree(Standard(), html), html
 
 
+def test_fields_belong_to_the_item_around_them():
+    # Made-up page with lists and pagers inside others.
+    page, items = X.parse_page("""
+        <a class="gd_name">before</a><ul id="yesBestList"><div><li data-goods-no="0"><a class="gd_name">no item</a></li></div>
+        <li data-goods-no="1"><ul><li><a class="gd_name">inner</a></li></ul><a class="gd_name">outer</a></li>
+        <li data-goods-no="2"><em class="yes_b">5</em><strong class="txt_num"><em class="yes_b"></em><em class="yes_b">7</em></strong></li></ul>
+        <ul id="yesBestList"><li data-goods-no="3"></li></ul>
+        <div class="yesUI_pagen"><div class="yesUI_pagen"><a class="num">3</a></div><a class="num">4</a></div><a class="num">5</a>""")
+    assert [(i["goods_no"], i["title"], i["sale_price"]) for i in items] == [("1", "inner", None), ("2", None, "")]
+    assert page == {"layout": "shop", "n_li": 2, "end_title": None, "page_links": ["3", "4"]}
+
+
+def test_elements_that_no_selector_names_are_never_looked_at(monkeypatch):
+    looked, matches = set(), X.Node.matches
+    monkeypatch.setattr(X.Node, "matches", lambda self, sel: looked.add(self.tag) or matches(self, sel))
+    assert len(X.parse_page("<p>Menu</p>" + PAGE.replace("<img", "<b>New</b><img"))[1]) == 4
+    assert "a" in looked and not looked & {"p", "b", "img"}
+
+
 def _pages(spark, rows):
     t = datetime.datetime(2026, 1, 1)
     return spark.createDataFrame(
