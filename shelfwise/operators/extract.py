crawl_pages_to_csv: no longer shuffle all listings to join small tables

Symptom: The query wrote 150 MB of shuffle data and read 170 MB for 9 MB of input files.
Evidence: Stage figures showed that all listings were shuffled once to keep those of the kept pages, and twice more to add the start of each crawl's numbering. Both times the other table was small, but Spark could not know its size when it planned the join.
Fix: Kept pages and numbering starts are now stored before the join. Spark then sees their size and broadcasts them while they stay below its own limit (spark.sql.autoBroadcastJoinThreshold); above it, it shuffles as before. Other queries that number rows or keep page listings share the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1540 -> 1131 s, shuffle 1.10 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 83 -> 57 s, peak JVM execution memory of a task 242 -> 207 MB; at 6 GB of input CPU 6955 -> 4132 s, shuffle 6.61 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 316 -> 156 s, peak JVM execution memory of a task 219 -> 219 MB; with hot keys, at 1 GB of input CPU 1438 -> 1134 s, shuffle 1.10 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 88 -> 53 s, peak JVM execution memory of a task 242 -> 207 MB.

@@ -391,8 +391,9 @@ CRAWL_ROW_SCHEMA = T.StructType(
 def kept_items(parsed: DataFrame) -> DataFrame:
     """Valid items of the pages that the stop rules keep."""
     items = extract_items(parsed)
-    return items.join(select_pages(parsed, items).select("crawl_id", "page_no"),
-                      ["crawl_id", "page_no"], "left_semi")
+    # Stored, so that Spark knows its size: as long as it is small, the items need no shuffle.
+    pages = materialize(select_pages(parsed, items).select("crawl_id", "page_no"))
+    return items.join(pages, ["crawl_id", "page_no"], "left_semi")
 
 
 def crawl_listings(parsed: DataFrame) -> DataFrame:

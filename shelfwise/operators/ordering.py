@@ -45,6 +45,8 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str],
     renamed = {c: f"_g{i}" for i, c in enumerate(group)}
     chunks = chunks.select(F.col(_PID).alias("_cpid"), *[F.col(c).alias(renamed[c]) for c in group],
                            _FIRST, _START)
+    # Stored, so that Spark knows how small this table is and need not shuffle all rows to join it.
+    chunks = materialize(chunks)
     cond = [F.col(_PID) == F.col("_cpid")] + [F.col(c).eqNullSafe(F.col(renamed[c])) for c in group]
     joined = tagged.join(chunks, cond, "inner")
     pos = F.col(_START) + (F.col(_LOCAL) - F.col(_FIRST)) + F.lit(1)

@@ -156,3 +156,20 @@ def test_parsed_rows_are_handed_on_in_portions():
     sizes = [len(part) for part in X._parse_batches((X.SHOP_LAYOUT,))(iter([pages]))]
     assert sum(sizes) == 100 * 101
     assert max(sizes) < X.PORTION_ROWS + 101
+
+
+def test_listings_stay_in_place_when_joined_with_small_tables(spark):
+    """Kept pages and starts of positions are few, so the many listings are not shuffled for them."""
+    page = '<ul id="yesBestList">' + '<li data-goods-no="7"><a class="gd_name">Book</a></li>' * 100 + "</ul>"
+    crawls = [(f"c{k % 5}", k // 5 + 1, k, 200, page + '<div class="yesUI_pagen"><a class="num">9</a></div>') for k in range(50)]
+    parsed = X.parse_pages(_pages(spark, crawls))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "8k")
+    try:
+        for rows in (X.kept_items(parsed), X.crawl_listings(parsed)):
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+            assert rows.count() == 5 * 9 * 100
+    finally:
+        spark.conf.set(threshold, usual)
